@@ -2,31 +2,39 @@
 
 Jobs that cut lineage or land run outputs use the shared folder that the cluster names in
 ``spark.checkpoint.dir`` (or that ``SparkContext.setCheckpointDir`` set). It must be visible to
-every executor, so a lost executor never takes written data with it.
+every executor, so a lost executor never takes written data with it. Only in local mode, where
+all executors are threads of one machine, is a fresh scratch folder used when none is set.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises if none is configured."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder (also set as the checkpoint directory).
+
+    Raises on a cluster when none is configured.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
+                "to a folder every executor can reach"
+            )
+        path = tempfile.mkdtemp(prefix="tallyspark-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` usable when only ``spark.checkpoint.dir`` is configured."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    """Make ``DataFrame.checkpoint`` usable; returns the shared folder."""
     return shared_dir(spark)
 
 
