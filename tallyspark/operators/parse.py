@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import split_fields, strict_long, trim_ws
@@ -48,18 +48,22 @@ def annotate_lines(lines: DataFrame, sep: str = ",", num_fields: int = 5) -> Dat
     """
     check_format(sep, num_fields)
     tokens = split_fields(F.col("line"), sep)
-    fields_ok = F.coalesce(F.size(tokens) == F.lit(num_fields), F.lit(False))
-    score = strict_long(trim_ws(F.get(tokens, 2)))
-    ts = strict_long(trim_ws(F.get(tokens, 3)))
-    bad_score = fields_ok & score.isNull()
-    bad_ts = fields_ok & ts.isNull()
-    errors = F.when(~fields_ok, F.lit(1)).otherwise(bad_score.cast("int") + bad_ts.cast("int"))
-    return lines.select(
+    # Two projections: the first splits and parses each field once, the second derives the
+    # error flags from the parsed columns instead of repeating the number parsing.
+    fields = lines.select(
         "*",
+        F.coalesce(F.size(tokens) == F.lit(num_fields), F.lit(False)).alias("_fields_ok"),
         trim_ws(F.get(tokens, 0)).alias("user_name"),
         trim_ws(F.get(tokens, 1)).alias("team_name"),
-        score.alias("score"),
-        ts.alias("timestamp_ms"),
+        strict_long(trim_ws(F.get(tokens, 2))).alias("score"),
+        strict_long(trim_ws(F.get(tokens, 3))).alias("timestamp_ms"),
+    )
+    fields_ok = F.col("_fields_ok")
+    bad_score = fields_ok & F.col("score").isNull()
+    bad_ts = fields_ok & F.col("timestamp_ms").isNull()
+    errors = F.when(~fields_ok, F.lit(1)).otherwise(bad_score.cast("int") + bad_ts.cast("int"))
+    return fields.select(
+        *[F.col(c) for c in fields.columns if c != "_fields_ok"],
         (~fields_ok).alias("bad_fields"),
         bad_score.alias("bad_score"),
         bad_ts.alias("bad_timestamp"),
@@ -78,6 +82,17 @@ def reasons_column():
     )
 
 
+def rows_where(parsed: DataFrame, condition: Column, columns: Sequence[str | Column]) -> DataFrame:
+    """Rows of an annotated frame that meet ``condition``, as ``columns``; the parse runs once.
+
+    A plain ``where`` would be pushed below the parse projection by the optimizer and evaluate
+    the parse again for its predicate (a filter shares no subexpressions with a projection).
+    Emitting each row as an array of zero or one struct keeps one projection that computes every
+    field once; later filters on the result stay above it.
+    """
+    return parsed.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
 def parse_events(lines: DataFrame, sep: str = ",", num_fields: int = 5, keep: Sequence[str] = ()) -> DataFrame:
     """Valid lines as typed events ``user_name, team_name, score, timestamp_ms``.
 
@@ -85,22 +100,22 @@ def parse_events(lines: DataFrame, sep: str = ",", num_fields: int = 5, keep: Se
     and ``line_no``) carried in front of the event columns.
     """
     parsed = annotate_lines(lines, sep, num_fields)
-    return parsed.where(F.col("errors") == 0).select(*keep, *EVENT_COLUMNS)
+    return rows_where(parsed, F.col("errors") == 0, [*keep, *EVENT_COLUMNS])
 
 
 def parse_errors(lines: DataFrame, sep: str = ",", num_fields: int = 5) -> DataFrame:
-    """One row ``line, reason`` per parse error, in place of one log message per error."""
+    """One row ``line, reason`` per parse error, in place of one log message per error.
+
+    A valid line has no reasons and so yields no row.
+    """
     parsed = annotate_lines(lines, sep, num_fields)
-    return (
-        parsed.where(F.col("errors") > 0)
-        .select("line", F.explode(reasons_column()).alias("reason"))
-    )
+    return parsed.select("line", F.explode(reasons_column()).alias("reason"))
 
 
 def rejected_lines(lines: DataFrame, sep: str = ",", num_fields: int = 5, keep: Sequence[str] = ()) -> DataFrame:
     """Quarantine rows: each rejected input row once, with ``line`` and all its ``reasons``."""
     parsed = annotate_lines(lines, sep, num_fields)
-    return parsed.where(F.col("errors") > 0).select(*keep, "line", reasons_column().alias("reasons"))
+    return rows_where(parsed, F.col("errors") > 0, [*keep, "line", reasons_column().alias("reasons")])
 
 
 def error_counters():

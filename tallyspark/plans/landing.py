@@ -2,8 +2,8 @@
 
 Every write here is idempotent. Day-partitioned tables are written with dynamic partition
 overwrite, so a rerun replaces exactly the days it wrote and never doubles them; unpartitioned
-tables are overwritten whole. Each job parses the input once and checkpoints the parse to the
-shared folder, and every output is derived from that checkpoint.
+tables are overwritten whole. Each job reads and parses its input once; later outputs are
+derived from what it wrote.
 """
 
 from __future__ import annotations
@@ -20,11 +20,13 @@ from tallyspark.operators.reports import format_team_scores, format_user_scores
 from tallyspark.operators.scores import sum_scores, windowed_sum_scores
 from tallyspark.operators.timing import filter_between, fixed_windows
 from tallyspark.plans.jobs import TEAM_WINDOW_COLUMNS, team_window_totals
-from tallyspark.session import ensure_checkpoint_dir
 from tallyspark.sources.lines import log_day, read_log_days
 from tallyspark.sources.sinks import write_text
 
 PROVENANCE = ["log_file", "line_no", "received_at"]
+# Values of the ``kind`` partition of a landed log.
+EVENT = "event"
+REJECTED = "rejected"
 _DAY_MS = 86_400_000
 
 
@@ -53,59 +55,52 @@ def land_lines(
     root: str,
     provenance: Sequence[str] = (),
     by_day: bool = False,
+    days: Sequence[str] | None = None,
     sep: str = ",",
     num_fields: int = 5,
 ) -> LandingResult:
-    """Parse ``lines`` once and land ``<root>/events``, ``<root>/quarantine`` and ``<root>/counters``.
-
-    ``events`` holds the provenance columns and the typed event of each valid row, repeats kept.
-    ``quarantine`` holds the provenance, the raw line and all reasons of each rejected row.
-    ``counters`` holds the run's line and error counts. With ``by_day`` every table is
-    partitioned by ``dt``, the receipt day of ``log_file``.
+    """Parse ``lines`` once and land every row once, as a typed event or as a quarantined reject.
+
+    One write produces ``<root>/landed``, partitioned by ``kind`` and, with ``by_day``, by
+    ``dt``, the receipt day of ``log_file``. ``<root>/landed/kind=event`` is the typed event
+    table (provenance plus the parsed event of each valid row, repeats kept);
+    ``<root>/landed/kind=rejected`` is the quarantine (provenance, the raw line and all
+    reasons). ``<root>/counters`` records the line and error counts per day; they and the
+    returned counts cover ``days`` when given (the days this run received), else every day.
     """
     spark = lines.sparkSession
-    ensure_checkpoint_dir(spark)
     parts = ["dt"] if by_day else []
     day = [log_day(F.col("log_file")).alias("dt")] if by_day else []
     valid = F.col("errors") == 0
-    parsed = (
-        annotate_lines(lines, sep, num_fields)
-        .select(
-            *provenance,
-            *day,
-            *[F.when(valid, F.col(c)).alias(c) for c in EVENT_COLUMNS],
-            F.when(~valid, F.col("line")).alias("line"),
-            F.when(~valid, reasons_column()).alias("reasons"),
-            "errors",
-        )
-        .checkpoint()
-    )
-    write_table(parsed.where(valid).select(*provenance, *EVENT_COLUMNS, *parts), f"{root}/events", parts)
-    write_table(
-        parsed.where(~valid).select(*provenance, "line", "reasons", *parts), f"{root}/quarantine", parts
-    )
-    # One row per receipt day (or one row): small and bounded by the log's time span.
-    counter_rows = (
-        parsed.groupBy(*parts)
-        .agg(
-            F.count(F.lit(1)).alias("input_lines"),
-            F.count_if(valid).alias("valid_lines"),
-            F.count_if(~valid).alias("rejected_lines"),
-            F.coalesce(F.sum("errors"), F.lit(0)).cast("long").alias("parse_errors"),
-        )
-        .collect()
+    landed = annotate_lines(lines, sep, num_fields).select(
+        *provenance,
+        *[F.when(valid, F.col(c)).alias(c) for c in EVENT_COLUMNS],
+        F.when(~valid, F.col("line")).alias("line"),
+        F.when(~valid, reasons_column()).alias("reasons"),
+        "errors",
+        F.when(valid, F.lit(EVENT)).otherwise(F.lit(REJECTED)).alias("kind"),
+        *day,
     )
-    schema = ("dt string, " if by_day else "") + (
-        "input_lines long, valid_lines long, rejected_lines long, parse_errors long"
+    write_table(landed, f"{root}/landed", ["kind", *parts])
+    written = spark.read.parquet(f"{root}/landed")
+    if by_day and days:
+        written = written.where(F.col("dt").isin(list(days)))
+    counters = written.groupBy(*parts).agg(
+        F.count(F.lit(1)).alias("input_lines"),
+        F.count_if(F.col("kind") == EVENT).alias("valid_lines"),
+        F.count_if(F.col("kind") == REJECTED).alias("rejected_lines"),
+        F.coalesce(F.sum("errors"), F.lit(0)).cast("long").alias("parse_errors"),
     )
-    write_table(spark.createDataFrame(counter_rows, schema), f"{root}/counters", parts)
-    totals = {
-        c: sum(int(r[c]) for r in counter_rows)
-        for c in ["input_lines", "valid_lines", "rejected_lines", "parse_errors"]
-    }
+    write_table(counters, f"{root}/counters", parts)
+    run_counters = spark.read.parquet(f"{root}/counters")
+    if by_day and days:
+        run_counters = run_counters.where(F.col("dt").isin(list(days)))
+    totals = run_counters.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ["input_lines", "valid_lines", "rejected_lines", "parse_errors"]]
+    ).first()
     return LandingResult(
-        events=spark.read.parquet(f"{root}/events"),
-        quarantine=spark.read.parquet(f"{root}/quarantine"),
+        events=spark.read.parquet(f"{root}/landed/kind={EVENT}").select(*provenance, *EVENT_COLUMNS, *parts),
+        quarantine=spark.read.parquet(f"{root}/landed/kind={REJECTED}").select(*provenance, "line", "reasons", *parts),
         input_lines=int(totals["input_lines"]),
         valid_lines=int(totals["valid_lines"]),
         rejected_lines=int(totals["rejected_lines"]),
@@ -128,7 +123,7 @@ def nightly_score_batch(score_log: DataFrame, day: str, root: str) -> DataFrame:
     parse_errors, users, team_windows``. A rerun replaces the day's outputs.
     """
     spark = score_log.sparkSession
-    landed = land_lines(read_log_days(score_log, [day]), root, PROVENANCE, by_day=True)
+    landed = land_lines(read_log_days(score_log, [day]), root, PROVENANCE, by_day=True, days=[day])
     events = landed.events.where(F.col("dt") == day).select(*EVENT_COLUMNS)
     user_report = f"{root}/reports/user_score/dt={day}"
     team_report = f"{root}/reports/hourly_team_score/dt={day}"
