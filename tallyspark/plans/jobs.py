@@ -54,8 +54,8 @@ def team_window_totals(
 ) -> DataFrame:
     """Total score per team and fixed window after the start bound (and before the stop bound).
 
-    Columns: ``window_start_ms, window_end_ms, team_name, total_score``. The default one-minute
-    window is what the original team job used, despite its hourly name.
+    Columns: ``window_start_ms, window_end_ms, team_name, total_score``. Windows are one minute
+    long unless ``duration`` says otherwise.
     """
     events = filter_between(parse_events(lines, sep, num_fields), start_ms, stop_ms)
     return windowed_sum_scores(fixed_windows(events, duration), "team").select(*TEAM_WINDOW_COLUMNS)

@@ -1,4 +1,4 @@
-"""Parser behaviour on the original jobs' built-in inputs and on hand-made edge cases."""
+"""Parser behaviour on small sample inputs and on hand-made edge cases."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from tallyspark.operators.quality import line_accounting, parse_error_reasons
 from tallyspark.plans.jobs import team_window_totals, user_totals
 from tallyspark.sources.lines import line_source
 
-# The user job's six built-in lines, one of them malformed.
+# Six sample score lines, one of them malformed and one repeated.
 USER_JOB_LINES = [
     "user9_BattleshipGreyPossum,BattleshipGreyPossum,14,1447719060000,2015-11-16 16:11:03.955",
     "broken",
@@ -18,7 +18,7 @@ USER_JOB_LINES = [
     "user2_AsparagusPig,AsparagusPig,10,1445230923951,2015-11-02 09:09:28.224",
 ]
 
-# The team job's six built-in lines: two windows, a duplicate, a user whose name suggests another team.
+# Six sample lines: two windows, a repeat, a user whose name suggests another team.
 TEAM_JOB_LINES = [
     "user9_BattleshipGreyPossum,BattleshipGreyPossum,14,1447719060000,2015-11-16 16:11:03.955",
     "user2_AsparagusPig,AsparagusPig,10,1445230923951,2015-11-02 09:09:28.224",
