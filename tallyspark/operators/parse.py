@@ -71,14 +71,22 @@ def annotate_lines(lines: DataFrame, sep: str = ",", num_fields: int = 5) -> Dat
     )
 
 
-def reasons_column():
-    """The reasons of an annotated row as ``array<string>``, in report order; empty when valid."""
-    return F.array_compact(
-        F.array(
-            F.when(F.col("bad_fields"), F.lit(FIELD_COUNT)),
-            F.when(F.col("bad_score"), F.lit(BAD_SCORE)),
-            F.when(F.col("bad_timestamp"), F.lit(BAD_TIMESTAMP)),
-        )
+def reasons_column() -> Column:
+    """The reasons of an annotated row as ``array<string>``, in report order; empty when valid.
+
+    A field-count error stands alone; otherwise a bad score comes before a bad timestamp. Written
+    as a choice between constant arrays so that it stays in generated code.
+    """
+    def reasons(*names: str) -> Column:
+        return F.array(*[F.lit(n) for n in names]).cast("array<string>")
+
+    bad_score, bad_ts = F.col("bad_score"), F.col("bad_timestamp")
+    return (
+        F.when(F.col("bad_fields"), reasons(FIELD_COUNT))
+        .when(bad_score & bad_ts, reasons(BAD_SCORE, BAD_TIMESTAMP))
+        .when(bad_score, reasons(BAD_SCORE))
+        .when(bad_ts, reasons(BAD_TIMESTAMP))
+        .otherwise(reasons())
     )
 
 
