@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.timecols import in_event_range
-from tallyspark.operators.parse import BAD_SCORE, BAD_TIMESTAMP, FIELD_COUNT, annotate_lines, error_counters
+from tallyspark.operators.parse import (
+    BAD_SCORE,
+    BAD_TIMESTAMP,
+    FIELD_COUNT,
+    annotate_lines,
+    error_counters,
+    rows_where,
+)
 from tallyspark.sources.lines import log_day
 
 _DAY_MS = 86_400_000
@@ -95,3 +102,40 @@ def unwindowable_events(
     return parsed.where((F.col("errors") == 0) & (t > F.lit(start_ms)) & ~in_event_range(t)).select(
         "log_file", "line_no", "user_name", "team_name", "score", "timestamp_ms"
     )
+
+
+# Upper bounds (exclusive, in ms) of the receipt-delay buckets: a minute, an hour, a day, two days.
+DELAY_BUCKETS = [("within_minute", 60_000), ("within_hour", 3_600_000), ("within_day", 86_400_000),
+                 ("within_two_days", 172_800_000)]
+
+
+def receipt_delays(score_log: DataFrame, sep: str = ",", num_fields: int = 5) -> DataFrame:
+    """Per receipt day, valid events by how long after their event time they were received.
+
+    Columns: ``log_day, events, ahead`` (event time after receipt: a clock running ahead), one
+    count per bucket of :data:`DELAY_BUCKETS` (each counts delays from the previous bound up to
+    its own), ``later`` (two days or more), ``unwindowable`` (no valid event time) and
+    ``max_delay_ms``. It tells how long a watermark must wait and how many later days' files a
+    daily batch must read to see a day's events.
+    """
+    parsed = annotate_lines(score_log, sep, num_fields)
+    t = F.col("timestamp_ms")
+    events = rows_where(
+        parsed,
+        F.col("errors") == 0,
+        [log_day(F.col("log_file")).alias("log_day"), F.unix_millis(F.col("received_at")).alias("received_ms"),
+         "timestamp_ms"],
+    ).where(F.col("log_day").isNotNull())
+    windowable = in_event_range(t)
+    delay = F.when(windowable, F.col("received_ms") - t)
+    counts = [F.count(F.lit(1)).alias("events"), F.count_if(delay < 0).alias("ahead")]
+    low = 0
+    for name, high in DELAY_BUCKETS:
+        counts.append(F.count_if((delay >= low) & (delay < high)).alias(name))
+        low = high
+    counts += [
+        F.count_if(delay >= low).alias("later"),
+        F.count_if(~windowable).alias("unwindowable"),
+        F.max(delay).alias("max_delay_ms"),
+    ]
+    return events.groupBy("log_day").agg(*counts)

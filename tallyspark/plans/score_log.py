@@ -75,6 +75,11 @@ def batch_stragglers(spark: SparkSession, root: str) -> DataFrame:
     return Q.batch_stragglers(score_log(spark, root).select("log_file", "line"))
 
 
+def receipt_delay_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per receipt day, valid events bucketed by receipt delay."""
+    return Q.receipt_delays(score_log(spark, root).select("log_file", "received_at", "line"))
+
+
 def unwindowable_events(spark: SparkSession, root: str) -> DataFrame:
     """Valid events after the start bound whose time falls outside years 1-9999."""
     return Q.unwindowable_events(score_log(spark, root).select("log_file", "line_no", "line"))

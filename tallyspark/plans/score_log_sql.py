@@ -188,3 +188,20 @@ TOP_TEAMS_SQL = f"""WITH {parsed_lines_sql("score_lines")}
 SELECT team_name, CAST(sum(score) AS BIGINT) AS total_score
 FROM judged WHERE errors = 0 GROUP BY team_name
 ORDER BY total_score DESC, team_name LIMIT 10"""
+
+RECEIPT_DELAYS_SQL = f"""WITH {parsed_lines_sql("score_lines")}, timed AS (
+  SELECT regexp_extract(log_file, 'dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS log_day,
+         {IN_EVENT_RANGE} AS windowable,
+         CASE WHEN {IN_EVENT_RANGE} THEN epoch_us(received_at) // 1000 - timestamp_ms END AS delay
+  FROM judged WHERE errors = 0
+)
+SELECT log_day, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(*) FILTER (WHERE delay < 0) AS BIGINT) AS ahead,
+       CAST(count(*) FILTER (WHERE delay >= 0 AND delay < 60000) AS BIGINT) AS within_minute,
+       CAST(count(*) FILTER (WHERE delay >= 60000 AND delay < 3600000) AS BIGINT) AS within_hour,
+       CAST(count(*) FILTER (WHERE delay >= 3600000 AND delay < 86400000) AS BIGINT) AS within_day,
+       CAST(count(*) FILTER (WHERE delay >= 86400000 AND delay < 172800000) AS BIGINT) AS within_two_days,
+       CAST(count(*) FILTER (WHERE delay >= 172800000) AS BIGINT) AS later,
+       CAST(count(*) FILTER (WHERE NOT windowable) AS BIGINT) AS unwindowable,
+       max(delay) AS max_delay_ms
+FROM timed WHERE log_day <> '' GROUP BY log_day"""
