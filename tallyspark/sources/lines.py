@@ -12,8 +12,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Receipt day of a collector file: the folder ``dt=YYYY-MM-DD`` in its path.
-_LOG_DAY = r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -56,9 +54,15 @@ def read_text(spark: SparkSession, paths: str | Sequence[str], with_file: bool =
 
 
 def log_day(log_file: Column) -> Column:
-    """Receipt day ``YYYY-MM-DD`` of a collector file path, or null when the path has none."""
-    day = F.regexp_extract(log_file, _LOG_DAY, 1)
-    return F.when(day != "", day)
+    """Receipt day ``YYYY-MM-DD`` that follows ``dt=`` in a collector file path, or null.
+
+    Plain string functions rather than a regular expression: this runs once per row of the
+    log, and a regex matcher per row costs several times more.
+    """
+    at = F.instr(log_file, "dt=")
+    day = F.substring(log_file, at + 3, 10)
+    shape = F.translate(day, "0123456789", "dddddddddd")
+    return F.when((at > 0) & (shape == F.lit("dddd-dd-dd")), day)
 
 
 def read_log_days(score_log: DataFrame, days: Sequence[str], root: str = "scores") -> DataFrame:
