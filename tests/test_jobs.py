@@ -140,3 +140,18 @@ def test_daily_team_score_partition(spark, tmp_out):
         (1773097200000, "t1", 3),
     ]
     assert spark.read.parquet(table).count() == 2
+
+
+def test_window_bounds_agree_with_fixed_windows(spark):
+    from tallyspark.operators.timing import fixed_windows, window_bounds, with_event_time
+
+    events = spark.createDataFrame(
+        [("a", "t", 1, 60000), ("a", "t", 1, 119999), ("b", "u", 2, -1), ("c", "u", 3, 1447719060000)],
+        "user_name string, team_name string, score long, timestamp_ms long",
+    )
+    by_spark = window_bounds(with_event_time(events).withColumn("window", F.window("event_time", "1 minute")))
+    by_arithmetic = fixed_windows(events, "1 minute")
+    got = sorted((r.timestamp_ms, r.window_start_ms, r.window_end_ms) for r in by_spark.collect())
+    want = sorted((r.timestamp_ms, r.window_start_ms, r.window_end_ms) for r in by_arithmetic.collect())
+    assert got == want
+    assert (-1, -60000, 0) in got
