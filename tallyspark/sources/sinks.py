@@ -20,7 +20,7 @@ def write_text(
     The folder must not exist unless ``mode`` is ``overwrite``, ``append`` or ``ignore``; an
     overwrite leaves only the new lines. ``single_file`` writes exactly one data file; the rows
     are brought together by a shuffle into one task, so the work before it stays parallel.
-    Returns ``path``.
+    A null value is written as an empty line. Returns ``path``.
     """
     if not path:
         raise ValueError("an output path is required")
