@@ -41,10 +41,13 @@ def duration_ms(duration: str | int | _dt.timedelta) -> int:
     elif isinstance(duration, int):
         ms = duration
     else:
-        m = re.fullmatch(r"\s*(\d+)\s*([A-Za-z]+?)s?\s*", str(duration))
-        if not m or m.group(2).lower() not in _UNIT_MS:
+        m = re.fullmatch(r"\s*(\d+)\s*([A-Za-z]+)\s*", str(duration))
+        unit = m.group(2).lower() if m else ""
+        if unit not in _UNIT_MS and unit.endswith("s"):
+            unit = unit[:-1]
+        if unit not in _UNIT_MS:
             raise ValueError(f"cannot read window duration {duration!r}")
-        ms = int(m.group(1)) * _UNIT_MS[m.group(2).lower()]
+        ms = int(m.group(1)) * _UNIT_MS[unit]
     if ms <= 0:
         raise ValueError(f"window duration must be positive, got {duration!r}")
     return ms

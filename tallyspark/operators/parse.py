@@ -30,6 +30,8 @@ BAD_SCORE = "bad_score"
 BAD_TIMESTAMP = "bad_timestamp"
 REASONS = [FIELD_COUNT, BAD_SCORE, BAD_TIMESTAMP]
 
+_ADDED = {*EVENT_COLUMNS, "_fields_ok", "bad_fields", "bad_score", "bad_timestamp", "errors"}
+
 
 def check_format(sep: str, num_fields: int) -> None:
     """Reject formats the parser cannot read: an empty separator or fewer than four fields."""
@@ -47,6 +49,8 @@ def annotate_lines(lines: DataFrame, sep: str = ",", num_fields: int = 5) -> Dat
     a valid line). A null line counts as a wrong field count.
     """
     check_format(sep, num_fields)
+    # Input columns named like the parse's outputs are replaced by the parse.
+    lines = lines.drop(*[c for c in lines.columns if c in _ADDED and c != "line"])
     tokens = split_fields(F.col("line"), sep)
     # Two projections: the first splits and parses each field once, the second derives the
     # error flags from the parsed columns instead of repeating the number parsing.
