@@ -19,18 +19,22 @@ NUM_FIELDS = 6
 
 
 def relay_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The relay log's raw lines."""
     return read_table(spark, root, "pipe_lines").select("line")
 
 
 def parse_pipe_events(spark: SparkSession, root: str) -> DataFrame:
+    """Typed events of every valid relay line."""
     return P.parse_events(relay_lines(spark, root), SEP, NUM_FIELDS)
 
 
 def parse_pipe_errors(spark: SparkSession, root: str) -> DataFrame:
+    """One row per parse error of the relay log: ``line, reason``."""
     return P.parse_errors(relay_lines(spark, root), SEP, NUM_FIELDS)
 
 
 def parse_pipe_error_count(spark: SparkSession, root: str) -> DataFrame:
+    """The relay log's parse-error counter and rejected-line count."""
     return P.parse_error_count(relay_lines(spark, root), SEP, NUM_FIELDS)
 
 

@@ -25,10 +25,12 @@ def game_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def key_scores_user(spark: SparkSession, root: str) -> DataFrame:
+    """Each event's user name paired with its score."""
     return key_scores(game_events(spark, root), "user")
 
 
 def key_scores_team(spark: SparkSession, root: str) -> DataFrame:
+    """Each event's team name (null stays null) paired with its score."""
     return key_scores(game_events(spark, root), "team")
 
 
@@ -43,10 +45,12 @@ def filter_week(spark: SparkSession, root: str) -> DataFrame:
 
 
 def typed_user_score(spark: SparkSession, root: str) -> DataFrame:
+    """All-time total score per user, values as stored."""
     return sum_scores(game_events(spark, root), "user")
 
 
 def typed_team_score(spark: SparkSession, root: str) -> DataFrame:
+    """All-time total score per team; events without a team form one group."""
     return sum_scores(game_events(spark, root), "team")
 
 
