@@ -1,6 +1,7 @@
 """Structured Streaming versions of the score jobs: newly arriving log files, checkpointed progress."""
 
 from tallyspark.streaming.score_stream import (
+    compact_updates,
     land_stream,
     latest_rows,
     read_line_stream,
@@ -14,6 +15,7 @@ from tallyspark.streaming.score_stream import (
 )
 
 __all__ = [
+    "compact_updates",
     "land_stream",
     "latest_rows",
     "read_line_stream",
