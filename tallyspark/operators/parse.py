@@ -9,8 +9,8 @@ result does not depend on order or partitioning.
 Errors are counted per line: a wrong field count is one error and nothing else is checked;
 otherwise a bad score and a bad timestamp are one error each, so a line may carry two.
 
-All of this is one projection of built-in expressions. Every operator below reuses it, and
-Catalyst prunes whatever columns a caller does not read.
+All of this is built-in expressions in two projections (:func:`annotate_lines`). Every
+operator below reuses it, and Catalyst prunes whatever columns a caller does not read.
 """
 
 from __future__ import annotations

@@ -20,6 +20,7 @@ from tallyspark.operators.reports import format_team_scores, format_user_scores
 from tallyspark.operators.scores import sum_scores, windowed_sum_scores
 from tallyspark.operators.timing import filter_between, fixed_windows
 from tallyspark.plans.jobs import TEAM_WINDOW_COLUMNS, team_window_totals
+from tallyspark.session import ensure_checkpoint_dir
 from tallyspark.sources.lines import log_day, read_log_days
 from tallyspark.sources.sinks import write_text
 
@@ -127,11 +128,13 @@ def nightly_score_batch(score_log: DataFrame, day: str, root: str) -> DataFrame:
     events = landed.events.where(F.col("dt") == day).select(*EVENT_COLUMNS)
     user_report = f"{root}/reports/user_score/dt={day}"
     team_report = f"{root}/reports/hourly_team_score/dt={day}"
-    write_text(format_user_scores(sum_scores(events, "user")), user_report, mode="overwrite")
-    team_totals = windowed_sum_scores(fixed_windows(filter_between(events, 1), "1 minute"), "team")
+    ensure_checkpoint_dir(spark)
+    user_totals = sum_scores(events, "user").checkpoint()
+    write_text(format_user_scores(user_totals), user_report, mode="overwrite")
+    team_totals = windowed_sum_scores(fixed_windows(filter_between(events, 1), "1 minute"), "team").checkpoint()
     write_text(format_team_scores(team_totals), team_report, mode="overwrite")
-    users = spark.read.text(user_report).count()
-    team_windows = spark.read.text(team_report).count()
+    users = user_totals.count()
+    team_windows = team_totals.count()
     summary = spark.createDataFrame(
         [(landed.input_lines, landed.valid_lines, landed.rejected_lines, landed.parse_errors, users, team_windows)],
         "input_lines long, valid_lines long, rejected_lines long, parse_errors long, users long, team_windows long",
