@@ -14,7 +14,8 @@ TABLES = ["score_lines", "game_events", "pipe_lines", "events"]
 def spark():
     scratch = tempfile.mkdtemp(prefix="tallyspark-tests-")
     session = (
-        SparkSession.builder.master("local[4]")
+        # Up to two attempts per task, so tests can check that retried tasks change no result.
+        SparkSession.builder.master("local[4,2]")
         .appName("tallyspark-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
