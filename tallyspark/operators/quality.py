@@ -139,3 +139,36 @@ def receipt_delays(score_log: DataFrame, sep: str = ",", num_fields: int = 5) ->
         F.max(delay).alias("max_delay_ms"),
     ]
     return events.groupBy("log_day").agg(*counts)
+
+
+def duplicate_deliveries(score_log: DataFrame) -> DataFrame:
+    """Per collector file: how much of it was delivered more than once.
+
+    Columns: ``log_file, lines`` (rows), ``positions`` (distinct ``line_no``), ``repeated_rows``
+    (extra copies of rows delivered twice: equal file and line number), ``resent_lines``
+    (positions whose exact text already appears at another line number of the same file). The
+    score jobs never deduplicate, so these are the rows by which their totals count events twice.
+
+    Exact and skew-safe: rows are first grouped by position (file, line number, text), a key no
+    value can dominate; positions are then counted per text, a count that pre-aggregates in each
+    task even when one text (an empty line, say) fills a third of a file.
+    """
+    positions = score_log.groupBy("log_file", "line_no", "line").agg(F.count(F.lit(1)).alias("copies"))
+    per_text = positions.groupBy("log_file", "line").agg(
+        F.count(F.lit(1)).alias("positions"), F.sum("copies").alias("rows")
+    )
+    return (
+        per_text.groupBy("log_file")
+        .agg(
+            F.sum("rows").alias("lines"),
+            F.sum("positions").alias("positions"),
+            F.count(F.lit(1)).alias("texts"),
+        )
+        .select(
+            "log_file",
+            "lines",
+            "positions",
+            (F.col("lines") - F.col("positions")).alias("repeated_rows"),
+            (F.col("positions") - F.col("texts")).alias("resent_lines"),
+        )
+    )

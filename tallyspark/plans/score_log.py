@@ -80,6 +80,11 @@ def receipt_delay_by_day(spark: SparkSession, root: str) -> DataFrame:
     return Q.receipt_delays(score_log(spark, root).select("log_file", "received_at", "line"))
 
 
+def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Per collector file, rows delivered twice and lines resent under another line number."""
+    return Q.duplicate_deliveries(score_log(spark, root).select("log_file", "line_no", "line"))
+
+
 def unwindowable_events(spark: SparkSession, root: str) -> DataFrame:
     """Valid events after the start bound whose time falls outside years 1-9999."""
     return Q.unwindowable_events(score_log(spark, root).select("log_file", "line_no", "line"))

@@ -205,3 +205,9 @@ SELECT log_day, CAST(count(*) AS BIGINT) AS events,
        CAST(count(*) FILTER (WHERE NOT windowable) AS BIGINT) AS unwindowable,
        max(delay) AS max_delay_ms
 FROM timed WHERE log_day <> '' GROUP BY log_day"""
+
+DUPLICATE_DELIVERIES_SQL = """SELECT log_file, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(DISTINCT line_no) AS BIGINT) AS positions,
+       CAST(count(*) - count(DISTINCT line_no) AS BIGINT) AS repeated_rows,
+       CAST(count(DISTINCT line_no) - count(DISTINCT line) AS BIGINT) AS resent_lines
+FROM score_lines GROUP BY log_file"""

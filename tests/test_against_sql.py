@@ -17,6 +17,7 @@ CASES = [
     (score_log.batch_stragglers, score_log_sql.STRAGGLERS_BY_DAY_SQL),
     (score_log.unwindowable_events, score_log_sql.UNWINDOWABLE_EVENTS_SQL),
     (score_log.receipt_delay_by_day, score_log_sql.RECEIPT_DELAYS_SQL),
+    (score_log.duplicate_deliveries, score_log_sql.DUPLICATE_DELIVERIES_SQL),
     (score_log.ingest_score_log, score_log_sql.INGESTED_EVENTS_SQL),
     (score_log.nightly_score_batch, score_log_sql.NIGHTLY_SUMMARY_SQL),
     (score_log.user_score, score_log_sql.USER_TOTALS_SQL),
