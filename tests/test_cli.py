@@ -21,3 +21,22 @@ def test_user_score_from_text_files(spark, tmp_out, capsys):
         "user: user9_AzureBilby, total_score: 5",
         "user: user9_BattleshipGreyPossum, total_score: 14",
     ]
+
+
+def test_team_score_and_ingest_from_a_table(spark, tmp_out, capsys):
+    rows = [
+        ("scores/dt=2026-03-09/c-00.log", 1, "a,t1,5,60000,x"),
+        ("scores/dt=2026-03-09/c-00.log", 2, "broken"),
+        ("scores/dt=2026-03-10/c-00.log", 1, "b,t1,2,61000,x"),
+    ]
+    table = f"{tmp_out}/log.parquet"
+    spark.createDataFrame(rows, "log_file string, line_no long, line string").write.parquet(table)
+
+    assert main(["team-score", "--table", table, "--output", f"{tmp_out}/teams", "--window", "1 hour"]) == 0
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {"parse_errors": 1, "rejected_lines": 1}
+    assert [r.line for r in read_text(spark, f"{tmp_out}/teams").collect()] == ["start: 0, team: t1, total_score: 7"]
+
+    assert main(["ingest", "--table", table, "--root", f"{tmp_out}/landed", "--by-day"]) == 0
+    summary = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert summary == {"input_lines": 3, "valid_lines": 2, "rejected_lines": 1, "parse_errors": 1}
+    assert spark.read.parquet(f"{tmp_out}/landed/landed/kind=event").count() == 2
