@@ -13,7 +13,7 @@ _WS = WHITESPACE.replace("'", "''")
 
 
 def parsed_lines_sql(table: str, sep: str = ",", num_fields: int = 5) -> str:
-    """CTEs ending in ``judged``: every row of ``table`` with its parse and error flags."""
+    """CTEs ending in ``checked``: every row of ``table`` with its parse and error flags."""
     sep_lit = sep.replace("'", "''")
     return f"""
 split AS (
@@ -27,7 +27,7 @@ split AS (
          CASE WHEN regexp_full_match(score_text, '[+-]?[0-9]+') THEN try_cast(score_text AS BIGINT) END AS score,
          CASE WHEN regexp_full_match(ts_text, '[+-]?[0-9]+') THEN try_cast(ts_text AS BIGINT) END AS timestamp_ms
   FROM fields
-), judged AS (
+), checked AS (
   SELECT *, NOT fields_ok AS bad_fields,
          fields_ok AND score IS NULL AS bad_score,
          fields_ok AND timestamp_ms IS NULL AS bad_timestamp,
@@ -47,27 +47,27 @@ IN_EVENT_RANGE = "timestamp_ms BETWEEN -62135596800000 AND 253402300799999"
 
 def events_sql(table: str = "score_lines", sep: str = ",", num_fields: int = 5) -> str:
     return f"""WITH {parsed_lines_sql(table, sep, num_fields)}
-SELECT user_name, team_name, score, timestamp_ms FROM judged WHERE errors = 0"""
+SELECT user_name, team_name, score, timestamp_ms FROM checked WHERE errors = 0"""
 
 
 def errors_sql(table: str = "score_lines", sep: str = ",", num_fields: int = 5) -> str:
     return f"""WITH {parsed_lines_sql(table, sep, num_fields)}
-SELECT line, 'field_count' AS reason FROM judged WHERE bad_fields
-UNION ALL SELECT line, 'bad_score' FROM judged WHERE bad_score
-UNION ALL SELECT line, 'bad_timestamp' FROM judged WHERE bad_timestamp"""
+SELECT line, 'field_count' AS reason FROM checked WHERE bad_fields
+UNION ALL SELECT line, 'bad_score' FROM checked WHERE bad_score
+UNION ALL SELECT line, 'bad_timestamp' FROM checked WHERE bad_timestamp"""
 
 
 def error_count_sql(table: str = "score_lines", sep: str = ",", num_fields: int = 5) -> str:
     return f"""WITH {parsed_lines_sql(table, sep, num_fields)}
 SELECT CAST(coalesce(sum(errors), 0) AS BIGINT) AS parse_errors,
        CAST(count(*) FILTER (WHERE errors > 0) AS BIGINT) AS rejected_lines
-FROM judged"""
+FROM checked"""
 
 
 def user_totals_sql(table: str = "score_lines", sep: str = ",", num_fields: int = 5, where: str = "TRUE") -> str:
     return f"""WITH {parsed_lines_sql(table, sep, num_fields)}
 SELECT user_name, CAST(sum(score) AS BIGINT) AS total_score
-FROM judged WHERE errors = 0 AND {where} GROUP BY user_name"""
+FROM checked WHERE errors = 0 AND {where} GROUP BY user_name"""
 
 
 def windowed_totals_sql(
@@ -82,7 +82,7 @@ def windowed_totals_sql(
     return f"""WITH {parsed_lines_sql(table, sep, num_fields)}
 SELECT {start} AS window_start_ms, {start} + {size_ms} AS window_end_ms, {key},
        CAST(sum(score) AS BIGINT) AS total_score
-FROM judged WHERE errors = 0 AND {where} AND {IN_EVENT_RANGE}
+FROM checked WHERE errors = 0 AND {where} AND {IN_EVENT_RANGE}
 GROUP BY ALL"""
 
 
@@ -95,32 +95,32 @@ SELECT log_file, line_no, line,
        list_filter([CASE WHEN bad_fields THEN 'field_count' END,
                     CASE WHEN bad_score THEN 'bad_score' END,
                     CASE WHEN bad_timestamp THEN 'bad_timestamp' END], lambda r: r IS NOT NULL) AS reasons
-FROM judged WHERE errors > 0"""
+FROM checked WHERE errors > 0"""
 
 INGESTED_EVENTS_SQL = f"""WITH {parsed_lines_sql("score_lines")}
 SELECT log_file, line_no, received_at, user_name, team_name, score, timestamp_ms
-FROM judged WHERE errors = 0"""
+FROM checked WHERE errors = 0"""
 
 LINE_ACCOUNTING_SQL = f"""WITH {parsed_lines_sql("score_lines")}
 SELECT CAST(count(*) AS BIGINT) AS input_lines,
        CAST(count(*) FILTER (WHERE errors = 0) AS BIGINT) AS valid_lines,
        CAST(count(*) FILTER (WHERE errors > 0) AS BIGINT) AS rejected_lines,
        CAST(coalesce(sum(errors), 0) AS BIGINT) AS parse_errors
-FROM judged"""
+FROM checked"""
 
 ERRORS_BY_FILE_SQL = f"""WITH {parsed_lines_sql("score_lines")}
 SELECT log_file, CAST(count(*) AS BIGINT) AS lines,
        CAST(count(*) FILTER (WHERE errors = 0) AS BIGINT) AS valid_lines,
        CAST(count(*) FILTER (WHERE errors > 0) AS BIGINT) AS rejected_lines,
        CAST(coalesce(sum(errors), 0) AS BIGINT) AS parse_errors
-FROM judged GROUP BY log_file"""
+FROM checked GROUP BY log_file"""
 
 ERRORS_BY_REASON_SQL = f"""SELECT reason, CAST(count(*) AS BIGINT) AS errors
 FROM ({PARSE_ERRORS_SQL}) GROUP BY reason"""
 
 STRAGGLERS_BY_DAY_SQL = f"""WITH {parsed_lines_sql("score_lines")}, dated AS (
   SELECT regexp_extract(log_file, 'dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS log_day, timestamp_ms
-  FROM judged WHERE errors = 0
+  FROM checked WHERE errors = 0
 ), bounded AS (
   SELECT log_day, timestamp_ms,
          CAST(epoch_ms(CAST(try_cast(log_day AS DATE) AS TIMESTAMP)) AS BIGINT) AS d
@@ -134,7 +134,7 @@ FROM bounded WHERE d IS NOT NULL GROUP BY log_day"""
 
 UNWINDOWABLE_EVENTS_SQL = f"""WITH {parsed_lines_sql("score_lines")}
 SELECT log_file, line_no, user_name, team_name, score, timestamp_ms
-FROM judged WHERE errors = 0 AND timestamp_ms > 1 AND NOT ({IN_EVENT_RANGE})"""
+FROM checked WHERE errors = 0 AND timestamp_ms > 1 AND NOT ({IN_EVENT_RANGE})"""
 
 USER_TOTALS_SQL = user_totals_sql()
 
@@ -161,7 +161,7 @@ DAY_TEAM_HOUR_TOTALS_SQL = windowed_totals_sql(
 )
 
 NIGHTLY_SUMMARY_SQL = f"""WITH {parsed_lines_sql("score_lines")}, day AS (
-  SELECT * FROM judged WHERE {_DAY_FILES}
+  SELECT * FROM checked WHERE {_DAY_FILES}
 )
 SELECT CAST(count(*) AS BIGINT) AS input_lines,
        CAST(count(*) FILTER (WHERE errors = 0) AS BIGINT) AS valid_lines,
@@ -186,14 +186,14 @@ ORDER BY total_score DESC, user_name LIMIT 10"""
 
 TOP_TEAMS_SQL = f"""WITH {parsed_lines_sql("score_lines")}
 SELECT team_name, CAST(sum(score) AS BIGINT) AS total_score
-FROM judged WHERE errors = 0 GROUP BY team_name
+FROM checked WHERE errors = 0 GROUP BY team_name
 ORDER BY total_score DESC, team_name LIMIT 10"""
 
 RECEIPT_DELAYS_SQL = f"""WITH {parsed_lines_sql("score_lines")}, timed AS (
   SELECT regexp_extract(log_file, 'dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS log_day,
          {IN_EVENT_RANGE} AS windowable,
          CASE WHEN {IN_EVENT_RANGE} THEN epoch_us(received_at) // 1000 - timestamp_ms END AS delay
-  FROM judged WHERE errors = 0
+  FROM checked WHERE errors = 0
 )
 SELECT log_day, CAST(count(*) AS BIGINT) AS events,
        CAST(count(*) FILTER (WHERE delay < 0) AS BIGINT) AS ahead,
