@@ -78,3 +78,13 @@ def read_log_days(score_log: DataFrame, days: Sequence[str], root: str = "scores
         c = F.col("log_file").startswith(f"{root}/dt={day}/")
         cond = c if cond is None else cond | c
     return score_log.where(cond)
+
+
+def read_log_folders(spark: SparkSession, root: str, days: Sequence[str]) -> DataFrame:
+    """Lines of the day folders ``<root>/dt=<day>/`` of a folder-laid-out log, with ``log_file``.
+
+    Only the named folders are listed and read, so a daily job never touches other days.
+    """
+    if not days:
+        raise ValueError("name at least one day")
+    return read_text(spark, [f"{root.rstrip('/')}/dt={day}/" for day in days], with_file=True)

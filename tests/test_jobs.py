@@ -155,3 +155,22 @@ def test_window_bounds_agree_with_fixed_windows(spark):
     want = sorted((r.timestamp_ms, r.window_start_ms, r.window_end_ms) for r in by_arithmetic.collect())
     assert got == want
     assert (-1, -60000, 0) in got
+
+
+def test_daily_jobs_on_day_folders(spark, tmp_out):
+    from tallyspark.sources.lines import read_log_folders
+
+    # Made-up collector files in the log's folder layout.
+    for day, lines in {
+        "2026-03-09": ["a,t1,5,1773050000000,x", "junk"],
+        "2026-03-10": ["a,t1,3,1773099000000,x\r"],
+        "2026-03-11": ["z,t9,100,1773050000000,x"],
+    }.items():
+        os.makedirs(f"{tmp_out}/scores/dt={day}")
+        with open(f"{tmp_out}/scores/dt={day}/collector-00-000.log", "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+    lines = read_log_folders(spark, f"{tmp_out}/scores", ["2026-03-09", "2026-03-10"])
+    assert lines.count() == 3
+    assert {r.log_file.split("/dt=")[1][:10] for r in lines.collect()} == {"2026-03-09", "2026-03-10"}
+    totals = jobs.team_window_totals(lines, "1 hour", start_ms=1773014399999, stop_ms=1773100800000)
+    assert sorted((r.team_name, r.total_score) for r in totals.collect()) == [("t1", 3), ("t1", 5)]
