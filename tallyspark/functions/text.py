@@ -40,8 +40,14 @@ def split_fields(line: Column, sep: str) -> Column:
 
 
 def trim_ws(value: Column) -> Column:
-    """Remove Unicode white space from both ends of ``value``."""
-    return F.btrim(value, F.lit(WHITESPACE))
+    """Remove Unicode white space from both ends of ``value``.
+
+    Most fields have none, so the full trim only runs when the first or last character is white
+    space; checking the two ends is much cheaper than the trim itself.
+    """
+    chars = list(WHITESPACE)
+    at_edge = F.substring(value, 1, 1).isin(chars) | F.substring(value, -1, 1).isin(chars)
+    return F.when(at_edge, F.btrim(value, F.lit(WHITESPACE))).otherwise(value)
 
 
 def strict_long(text: Column) -> Column:
