@@ -30,6 +30,7 @@ def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job from command-line arguments and print its counters as one JSON line."""
     parser = argparse.ArgumentParser(prog="tallyspark", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="job", required=True)
     for name in ("user-score", "team-score", "ingest"):

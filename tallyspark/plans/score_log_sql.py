@@ -46,11 +46,13 @@ IN_EVENT_RANGE = "timestamp_ms BETWEEN -62135596800000 AND 253402300799999"
 
 
 def events_sql(table: str = "score_lines", sep: str = ",", num_fields: int = 5) -> str:
+    """Typed events of the valid lines of ``table``."""
     return f"""WITH {parsed_lines_sql(table, sep, num_fields)}
 SELECT user_name, team_name, score, timestamp_ms FROM checked WHERE errors = 0"""
 
 
 def errors_sql(table: str = "score_lines", sep: str = ",", num_fields: int = 5) -> str:
+    """One row ``line, reason`` per parse error of ``table``."""
     return f"""WITH {parsed_lines_sql(table, sep, num_fields)}
 SELECT line, 'field_count' AS reason FROM checked WHERE bad_fields
 UNION ALL SELECT line, 'bad_score' FROM checked WHERE bad_score
@@ -58,6 +60,7 @@ UNION ALL SELECT line, 'bad_timestamp' FROM checked WHERE bad_timestamp"""
 
 
 def error_count_sql(table: str = "score_lines", sep: str = ",", num_fields: int = 5) -> str:
+    """The parse-error counter and rejected-line count of ``table``."""
     return f"""WITH {parsed_lines_sql(table, sep, num_fields)}
 SELECT CAST(coalesce(sum(errors), 0) AS BIGINT) AS parse_errors,
        CAST(count(*) FILTER (WHERE errors > 0) AS BIGINT) AS rejected_lines
@@ -65,6 +68,7 @@ FROM checked"""
 
 
 def user_totals_sql(table: str = "score_lines", sep: str = ",", num_fields: int = 5, where: str = "TRUE") -> str:
+    """Total score per user over the valid lines of ``table`` that meet ``where``."""
     return f"""WITH {parsed_lines_sql(table, sep, num_fields)}
 SELECT user_name, CAST(sum(score) AS BIGINT) AS total_score
 FROM checked WHERE errors = 0 AND {where} GROUP BY user_name"""
@@ -78,6 +82,7 @@ def windowed_totals_sql(
     num_fields: int = 5,
     where: str = "timestamp_ms > 1",
 ) -> str:
+    """Total score per ``key`` and fixed window over valid events that meet ``where``."""
     start = window_start_sql("timestamp_ms", size_ms)
     return f"""WITH {parsed_lines_sql(table, sep, num_fields)}
 SELECT {start} AS window_start_ms, {start} + {size_ms} AS window_end_ms, {key},
