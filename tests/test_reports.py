@@ -43,3 +43,33 @@ def test_trace_is_compact_json_in_column_order(spark):
     assert row.stage == "parsed"
     assert row.record == '{"user_name":"q\\"\\\\\\t\\u0001é","team_name":"t","score":1,"timestamp_ms":2}'
     assert json.loads(row.record) == {"user_name": 'q"\\\t\x01é', "team_name": "t", "score": 1, "timestamp_ms": 2}
+
+
+def test_receipt_delay_buckets(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tallyspark.operators.quality import receipt_delays
+
+    received = dt.datetime(2026, 3, 9, 12, 0, 0)
+    r_ms = int(received.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    delays = [-1, 0, 59_999, 60_000, 3_599_999, 3_600_000, 86_399_999, 86_400_000, 172_799_999, 172_800_000]
+    lines = [f"u,t,1,{r_ms - d},x" for d in delays] + ["u,t,1,9223372036854775807,x", "junk"]
+    log = spark.createDataFrame(
+        [("scores/dt=2026-03-09/c.log", i, line) for i, line in enumerate(lines)],
+        "log_file string, line_no long, line string",
+    ).withColumn("received_at", F.lit(received).cast("timestamp_ntz").cast("timestamp"))
+    row = receipt_delays(log).first().asDict()
+    assert row == {
+        "log_day": "2026-03-09",
+        "events": 11,
+        "ahead": 1,
+        "within_minute": 2,
+        "within_hour": 2,
+        "within_day": 2,
+        "within_two_days": 2,
+        "later": 1,
+        "unwindowable": 1,
+        "max_delay_ms": 172_800_000,
+    }
