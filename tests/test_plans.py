@@ -48,3 +48,18 @@ def test_leaderboard_is_a_running_top_k(spark, data_dir):
     plan = plan_text(score_log.top_users(spark, f"{data_dir}/sf0.001"))
     assert "TakeOrderedAndProject" in plan
     assert "Sort [" not in plan
+
+
+def test_quality_reports_shuffle_only_what_they_group(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    delays = score_log.receipt_delay_by_day(spark, root)
+    dups = score_log.duplicate_deliveries(spark, root)
+    for df in (delays, dups):
+        df.collect()
+    final = [plan_text(df).split("+- == Initial Plan ==")[0] for df in (delays, dups)]
+    assert final[0].count("Exchange hashpartitioning") == 1
+    assert "ReadSchema: struct<log_file:string,received_at:timestamp,line:string>" in final[0]
+    # Positions, then texts, then files: three shuffles, each after a partial aggregate.
+    assert final[1].count("Exchange hashpartitioning") == 3
+    assert final[1].count("SortAggregate") == 0
+    assert all(no_python(p) for p in final)
