@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.sources import read_table
 
-from . import exact_dedup, mixing, quality, sharding
+from . import exact_dedup, mixing, near_dedup, nearest, quality, sharding
 
 
 def _id_remainder(divisor: int) -> Column:
@@ -44,3 +44,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_scores(docs, model).select(
         "doc_id", (_id_remainder(3) == 1).alias("held_out"), "score", "predicted"
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every 20th vector among all others, by integer inner product."""
+    vectors = nearest.integer_vectors(read_table(spark, folder, "embeddings"))
+    return nearest.top_matches(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its group of near-duplicates (five-word shingles, similarity 0.75)."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
