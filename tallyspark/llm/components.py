@@ -19,7 +19,7 @@ def components(links: DataFrame) -> DataFrame:
     state = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("least"))
         large = _tidy(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")))
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(

@@ -52,7 +52,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     stride = (draws // np.uint64(PLACES) % np.uint64(PLACES - 1)).astype(np.int64) + 1
     flat = out.reshape(-1)
     for step in range(PLACES):
-        offer = (mix(items + np.uint64(step + 1) * np.uint64(0xD1342543DE82EF95)) >> np.uint64(8)) | np.uint64(step << 56)
+        offer = (mix(items + np.uint64((step + 1) * 0xD1342543DE82EF95 % 2**64)) >> np.uint64(8)) | np.uint64(step << 56)
         np.minimum.at(flat, owner * PLACES + place, offer)
         open_sets = out.max(1) >= np.uint64((step + 1) << 56)
         if not open_sets.any():
@@ -123,7 +123,8 @@ def _links(docs: DataFrame, buckets: DataFrame, percent: int, length: int) -> Da
     """Enough confirmed links (a, b) to connect all that any confirmed link connects."""
     sets = stored(_sets(docs, buckets.select("id").distinct(), length), "shingle-sets")
     links = tested = None
-    for turn in range(LEADER_ROUNDS + 1):
+    turn, last = 0, False
+    while True:
         if links is None:
             members = buckets.withColumn("component", F.col("id"))
         else:
@@ -134,11 +135,11 @@ def _links(docs: DataFrame, buckets: DataFrame, percent: int, length: int) -> Da
             members.groupBy("bucket")
             .agg(
                 F.min("component").alias("low"), F.max("component").alias("high"),
-                F.min(F.struct(F.xxhash64("id", F.lit(turn)) if turn else F.col("id"), "id", "size", "component")).alias("leader"),
+                F.min(F.struct((F.xxhash64("id", F.lit(turn)) if turn else F.col("id")).alias("order"), "id", "size", "component")).alias("leader"),
             )
             .where("low < high")
         )
-        if turn < LEADER_ROUNDS:
+        if not last:
             others = split.select("bucket", "leader.id", "leader.size", "leader.component").toDF("bucket", "other", "other_size", "other_component")
         else:  # what no leader has joined: every pair between groups that is still untested
             others = members.join(split.select("bucket"), "bucket", "left_semi").toDF("bucket", "other", "other_size", "other_component")
@@ -151,13 +152,15 @@ def _links(docs: DataFrame, buckets: DataFrame, percent: int, length: int) -> Da
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         result = stored(_verify(pairs, sets, percent), "tested-pairs")
-        if result.isEmpty():
-            if turn == LEADER_ROUNDS:
-                break
-            continue
-        tested = result.select("a", "b") if tested is None else tested.unionByName(result.select("a", "b"))
         new = result.where("linked").select("a", "b")
-        links = new if links is None else links.unionByName(new)
+        found = not new.isEmpty()
+        if found:
+            links = new if links is None else links.unionByName(new)
+        if last:
+            break
+        tested = result.select("a", "b") if tested is None else tested.unionByName(result.select("a", "b"))
+        turn += 1
+        last = not found or turn == LEADER_ROUNDS
     return buckets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0) if links is None else links
 
 

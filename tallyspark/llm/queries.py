@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.sources import read_table
 
-from . import exact_dedup, mixing, near_dedup, nearest, quality, sharding
+from . import exact_dedup, mixing, near_dedup, nearest, passage_dedup, quality, sharding
 
 
 def _id_remainder(divisor: int) -> Column:
@@ -55,3 +55,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its group of near-duplicates (five-word shingles, similarity 0.75)."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without runs of 20 words that occur earlier in the corpus."""
+    return passage_dedup.remove_repeated_passages(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
