@@ -50,7 +50,7 @@ def unpack(packed: bytes) -> np.ndarray:
 
 def offers(block: int, numbers: np.ndarray, ranges: int) -> pa.Table:
     """One row for each range that ``numbers``, ascending and distinct, have something in."""
-    parts = np.searchsorted(numbers, _range_starts(ranges))
+    parts = np.searchsorted(numbers, range_starts(ranges))
     rows = [(i, pack(numbers[a:b])) for i, (a, b) in enumerate(zip(parts, [*parts[1:], len(numbers)], strict=True)) if b > a]
     return pa.table(
         [pa.array([i for i, _ in rows], pa.int32()), pa.array([block] * len(rows), pa.int32()), pa.array([p for _, p in rows], pa.binary())],
@@ -90,7 +90,7 @@ def _answer(offered: pa.Table, rule) -> pa.Table:
 
 def answers(numbers: np.ndarray, answered: pa.Table, ranges: int) -> np.ndarray:
     """The answers to ``offers(block, numbers, ranges)``, one boolean for each number."""
-    parts = np.append(np.searchsorted(numbers, _range_starts(ranges)), len(numbers))
+    parts = np.append(np.searchsorted(numbers, range_starts(ranges)), len(numbers))
     out = np.zeros(len(numbers), bool)
     for i, bits in zip(answered.column("range").to_pylist(), answered.column("bits"), strict=True):
         a, b = parts[i], parts[i + 1]
@@ -98,5 +98,5 @@ def answers(numbers: np.ndarray, answered: pa.Table, ranges: int) -> np.ndarray:
     return out
 
 
-def _range_starts(ranges: int) -> np.ndarray:
+def range_starts(ranges: int) -> np.ndarray:
     return np.array([(i << 64) // ranges for i in range(ranges)], np.uint64)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.sources import read_table
 
-from . import exact_dedup, mixing, near_dedup, nearest, passage_dedup, quality, sharding
+from . import exact_dedup, mixing, near_dedup, nearest, passage_dedup, quality, sharding, substring_dedup
 
 
 def _id_remainder(divisor: int) -> Column:
@@ -62,3 +62,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return passage_dedup.remove_repeated_passages(read_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that earlier documents hold."""
+    return substring_dedup.remove_repeated_strings(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
