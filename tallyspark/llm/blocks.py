@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 def in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """(block, doc_id, text as bytes), and the number of blocks, of about ``block_bytes`` of text.
 
-    Rows with a null doc_id come last, in a block of their own.
+    Rows with a null doc_id come last.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(1, math.ceil(total / block_bytes))
     ids = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     cuts = ids.approxQuantile("doc_id", [i / count for i in range(1, count)], 0.1 / count) if count > 1 else []
+    if not cuts:
+        return ids.select(F.lit(0).alias("block"), "doc_id", "text"), count
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
     # Equal ids share a block. Ids beyond 2^53 may round to a neighbour's, which keeps their order.
     place = Bucketizer(splits=splits, inputCol="place", outputCol="block", handleInvalid="keep")

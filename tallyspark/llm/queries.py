@@ -11,7 +11,19 @@ from pyspark.sql import functions as F
 
 from tallyspark.sources import read_table
 
-from . import exact_dedup, mixing, near_dedup, nearest, passage_dedup, quality, sharding, substring_dedup
+from . import (
+    exact_dedup,
+    lm_score,
+    mixing,
+    near_dedup,
+    nearest,
+    passage_dedup,
+    pieces,
+    quality,
+    sharding,
+    substring_dedup,
+    vocabulary,
+)
 
 
 def _id_remainder(divisor: int) -> Column:
@@ -70,3 +82,17 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a model learned from the rest; one id in seven is held out."""
+    docs = read_table(spark, folder, "documents")
+    scored = lm_score.score_documents(docs, _id_remainder(7) != 2, vocabulary.read_pieces())
+    return scored.select("doc_id", (_id_remainder(7) == 2).alias("held_out"), *scored.columns[1:])
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's piece ids, how many there are, and the text decoded from them."""
+    known = vocabulary.read_pieces()
+    encoded = pieces.encode_documents(read_table(spark, folder, "documents"), known)
+    return pieces.decode_documents(encoded, known).select("doc_id", F.size("ids").alias("n_pieces"), "ids", "text")

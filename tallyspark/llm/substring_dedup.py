@@ -24,8 +24,8 @@ from . import blocks
 from .wordhash import BYTE_VALUES, mix, powers, text_slices, windows
 
 BLOCK_BYTES = 1 << 24
-SEED = 20
-STRETCH = 31  # strings handled together, at most
+SEED = 26
+STRETCH = 25  # strings handled together, at most
 END = 0xFF  # ends a stretch; no UTF-8 text has this byte
 
 
@@ -71,7 +71,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, block_bytes: int
     )
 
 
-STRETCHES = "range int, block int, lengths binary, documents binary, text binary"
+STRETCHES = "range int, block int, seeds binary, lengths binary, documents binary, text binary"
 
 
 @dataclass
@@ -117,7 +117,8 @@ def _stretches(ordered: pa.Table, length: int) -> Stretches:
             piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             starts = np.repeat(starts, pieces) + piece * STRETCH
             counts = np.minimum(np.repeat(counts, pieces) - piece * STRETCH, STRETCH)
-            parts.append((least[starts], starts + base, counts, owner[starts] + document))
+            # Smallest hashes are small: mixed again, seeds spread evenly over the ranges.
+            parts.append((mix(least[starts]), starts + base, counts, owner[starts] + document))
     merged = [np.concatenate(p) for p in zip(*parts, strict=True)] or [np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3]
     return Stretches(np.concatenate(texts), np.array(bounds), *merged)
 
@@ -147,10 +148,10 @@ def _pack_stretches(block: int, found: Stretches, ranges: int, length: int) -> p
             own = found.distinct[a:b]
             sizes = found.counts[own] + length - 1
             places = np.arange(sizes.sum()) + np.repeat(found.starts[own] - np.cumsum(sizes) + sizes, sizes)
-            rows.append((i, block, sizes.astype(np.int32).tobytes(), found.documents[own].astype(np.int32).tobytes(), found.text[places].tobytes()))
-    columns = zip(*rows, strict=True) if rows else [[]] * 5
-    types = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-    return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["range", "block", "lengths", "documents", "text"])
+            rows.append((i, block, blocks.pack(found.seeds[own]), sizes.astype(np.int32).tobytes(), found.documents[own].astype(np.int32).tobytes(), found.text[places].tobytes()))
+    columns = zip(*rows, strict=True) if rows else [[]] * 6
+    types = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["range", "block", "seeds", "lengths", "documents", "text"])
 
 
 def _answer_strings(offered: pa.Table, length: int) -> pa.Table:
@@ -167,21 +168,26 @@ def _answer_strings(offered: pa.Table, length: int) -> pa.Table:
     joined[np.arange(len(text)) + np.repeat(np.arange(len(sizes)), sizes)] = text
     # Equal stretches from several blocks stay as one, the oldest; the others are repeats throughout.
     prints = np.add.reduceat(BYTE_VALUES[text] * powers(int(sizes.max()))[np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)], np.cumsum(sizes) - sizes)
-    order = np.lexsort((age, sizes, prints))
-    new = np.append(True, (prints[order][1:] != prints[order][:-1]) | (sizes[order][1:] != sizes[order][:-1]))
-    oldest = np.sort(order[new])
+    seeds = np.concatenate([blocks.unpack(x.as_py()) for x in offered.column("seeds")])
+    order = np.lexsort((age, sizes, prints, seeds))
+    prints, ordered_sizes, ordered_seeds = prints[order], sizes[order], seeds[order]
+    new = np.append(True, (prints[1:] != prints[:-1]) | (ordered_sizes[1:] != ordered_sizes[:-1]) | (ordered_seeds[1:] != ordered_seeds[:-1]))
     bits = np.full(len(sizes), (1 << STRETCH) - 1, np.uint32)
-    bits[oldest] = 0
-    spans = sizes[oldest] + 1
-    owner = np.repeat(np.arange(len(oldest)), spans)
-    inside = np.arange(len(owner)) - np.repeat(np.cumsum(spans) - spans, spans)
-    suffixes, alike = common_prefixes(joined[inside + starts[oldest][owner]], length)
-    heads = np.flatnonzero(~alike)
-    earliest = np.minimum.reduceat(age[oldest][owner[suffixes]], heads)
-    repeated = age[oldest][owner[suffixes]] > np.repeat(earliest, np.diff(np.append(heads, len(suffixes))))
-    whole = inside[suffixes] + length < spans[owner[suffixes]]
-    hits = suffixes[repeated & whole]
-    np.bitwise_or.at(bits, oldest[owner[hits]], np.uint32(1) << inside[hits].astype(np.uint32))
+    bits[order[new]] = 0
+    # A seed with one stretch left has nothing more to compare.
+    _, of, times = np.unique(ordered_seeds[new], return_inverse=True, return_counts=True)
+    oldest = order[new][times[of] > 1]
+    if len(oldest):
+        spans = sizes[oldest] + 1
+        owner = np.repeat(np.arange(len(oldest)), spans)
+        inside = np.arange(len(owner)) - np.repeat(np.cumsum(spans) - spans, spans)
+        suffixes, alike = common_prefixes(joined[inside + starts[oldest][owner]], length)
+        heads = np.flatnonzero(~alike)
+        ages = age[oldest][owner[suffixes]]
+        repeated = ages > np.repeat(np.minimum.reduceat(ages, heads), np.diff(np.append(heads, len(suffixes))))
+        hits = suffixes[repeated]
+        hits = hits[inside[hits] + length < spans[owner[hits]]]
+        np.bitwise_or.at(bits, oldest[owner[hits]], np.uint32(1) << inside[hits].astype(np.uint32))
     ends = np.cumsum([len(x) for x in lengths])[:-1]
     answer = [part.tobytes() for part in np.split(bits, ends)]
     return pa.table([offered.column("range"), offered.column("block"), pa.array(answer, pa.binary())], ["range", "block", "bits"])
@@ -191,34 +197,32 @@ def common_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     """Suffixes of ``text`` (read as a ring) in order, and whether each begins with the same
     ``length`` bytes as the one before it."""
     count = len(text)
-    ring = np.arange(count)
-    rank, depth = text.astype(np.int64), 1
-    for step in range(1, 4):  # the first four bytes as one number
-        rank = (rank << 8) | text[(ring + step) % count]
-        depth += 1
+    rank = text.astype(np.int64)
+    for step in range(1, 7):  # the first seven bytes as one number
+        rank = (rank << 8) | np.roll(text, -step)
+    depth = 7
     while True:
-        order = np.argsort(rank, kind="stable")
-        new = np.append(False, rank[order][1:] != rank[order][:-1])
-        rank[order] = np.cumsum(new)
-        if depth > length or rank[order[-1]] == count - 1:
+        order = np.argsort(rank)
+        rank[order] = np.cumsum(np.append(False, rank[order][1:] != rank[order][:-1]))
+        if depth > length:
             break
-        rank = rank * count + rank[(ring + depth) % count]
+        known, by_known = depth, rank
+        rank = rank * count + np.roll(rank, -depth)
         depth *= 2
-    # Row j of the order, without its first byte, is row next[j]: the transform read backwards.
-    before = text[order - 1]
-    following = np.argsort(before, kind="stable")
-    head = text[order]
-    alike = np.append(False, head[1:] == head[:-1])  # intervals of one byte
-    open_rows = np.flatnonzero(alike)
-    for _ in range(1, length):
-        interval = np.cumsum(~alike)
+    order = order.astype(np.int32)
+    # The sort has compared ``known`` bytes on its way: the intervals to begin with.
+    alike = np.append(False, by_known[order][1:] == by_known[order][:-1])
+    # Row j of the order, without its first byte, is row following[j]: the transform read backwards.
+    following = np.argsort(text[order - 1], kind="stable").astype(np.int32)
+    rows = np.flatnonzero(alike).astype(np.int32)
+    lower, upper = following[rows - 1], following[rows]
+    for _ in range(known, length):
+        interval = np.cumsum(~alike, dtype=np.int32)
         # Extend every interval by every byte that precedes it: neighbours that share the byte stay
         # together if what follows it lay in one interval.
-        stay = interval[following[open_rows]] == interval[following[open_rows - 1]]
-        alike[open_rows[~stay]] = False
-        open_rows = open_rows[stay]
-        if not len(open_rows):
-            break
+        stay = interval[upper] == interval[lower]
+        alike[rows[~stay]] = False
+        rows, lower, upper = rows[stay], lower[stay], upper[stay]
     return order, alike
 
 

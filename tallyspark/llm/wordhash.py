@@ -72,7 +72,15 @@ def windows(words: np.ndarray, length: int) -> np.ndarray:
     count = len(words) - length + 1
     if count <= 0:
         return np.zeros(0, np.uint64)
-    total = np.zeros(count, np.uint64)
-    for i, power in enumerate(powers(length)):
-        total += words[i : i + count] * power
-    return mix(total)
+    # Runs of 1, 2, 4 ... words, each from two of the size before, add up to the wanted length.
+    total, done, part, size = np.zeros(len(words), np.uint64), 0, words, 1
+    power = powers(length + 1)
+    while True:
+        if length & size:
+            usable = len(part) - done
+            total = total[:usable] + part[done:] * power[done]
+            done += size
+        if 2 * size > length:
+            return mix(total[:count])
+        part = part[:-size] + part[size:] * power[size]
+        size *= 2
