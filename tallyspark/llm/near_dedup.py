@@ -8,7 +8,9 @@ document is done as soon as no later offer could win, mostly after two or three
 
 Documents whose signatures agree in a whole band become candidates. Links are confirmed on the
 full shingle sets. Copies of one set are merged before, and a bucket's members are compared with
-one leader at a time, not each with each, until only pairs between different groups are left.
+one leader, not each with each. Leaders connect most of what belongs together. What is related to
+a leader but not linked may still be linked to other members: such sets are compared with all of
+their relatives, in blocks, so that each set travels once a block and not once a pair.
 """
 
 from __future__ import annotations
@@ -26,7 +28,9 @@ from .wordhash import mix, text_slices, windows, word_hashes
 
 PLACES = 131  # a prime, so that start and stride give each shingle its order of visits
 BANDS, ROWS = 32, 4  # at similarity 0.75, a pair misses all bands once in 190,000
-LEADER_ROUNDS = 4
+LEADER_ROUNDS = 2
+RELATED = 10  # percent; similarity by chance stays below
+QUERY_BLOCK, MEMBER_BLOCK = 256, 2048
 
 
 def shingle_sets(column: pa.Array, length: int = 5) -> Iterator[np.ndarray]:
@@ -123,45 +127,94 @@ def _links(docs: DataFrame, buckets: DataFrame, percent: int, length: int) -> Da
     """Enough confirmed links (a, b) to connect all that any confirmed link connects."""
     sets = stored(_sets(docs, buckets.select("id").distinct(), length), "shingle-sets")
     links = tested = None
-    turn, last = 0, False
-    while True:
+    for turn in range(LEADER_ROUNDS):
         if links is None:
             members = buckets.withColumn("component", F.col("id"))
         else:
             members = buckets.join(components(links).withColumnRenamed("id", "of"), F.col("id") == F.col("of"), "left").select(
                 "bucket", "id", "size", F.coalesce("component", "id").alias("component")
             )
-        split = (
+        order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
+        leaders = (
             members.groupBy("bucket")
             .agg(
                 F.min("component").alias("low"), F.max("component").alias("high"),
-                F.min(F.struct((F.xxhash64("id", F.lit(turn)) if turn else F.col("id")).alias("order"), "id", "size", "component")).alias("leader"),
+                F.min(F.struct(order.alias("order"), "id", "size", "component")).alias("leader"),
             )
             .where("low < high")
+            .select("bucket", "leader.id", "leader.size", "leader.component")
+            .toDF("bucket", "other", "other_size", "other_component")
         )
-        if not last:
-            others = split.select("bucket", "leader.id", "leader.size", "leader.component").toDF("bucket", "other", "other_size", "other_component")
-        else:  # what no leader has joined: every pair between groups that is still untested
-            others = members.join(split.select("bucket"), "bucket", "left_semi").toDF("bucket", "other", "other_size", "other_component")
-        # A set under ``percent`` of the other's size can't be similar enough.
-        near = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
         pairs = (
-            members.join(others, "bucket").where((F.col("component") != F.col("other_component")) & near)
+            members.join(leaders, "bucket").where(F.col("component") != F.col("other_component"))
             .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
         )
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         result = stored(_verify(pairs, sets, percent), "tested-pairs")
+        tested = result if tested is None else tested.unionByName(result)
         new = result.where("linked").select("a", "b")
-        found = not new.isEmpty()
-        if found:
-            links = new if links is None else links.unionByName(new)
-        if last:
+        if new.isEmpty():
             break
-        tested = result.select("a", "b") if tested is None else tested.unionByName(result.select("a", "b"))
-        turn += 1
-        last = not found or turn == LEADER_ROUNDS
-    return buckets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0) if links is None else links
+        links = new if links is None else links.unionByName(new)
+    rest = stored(_compare_relatives(tested.where("related").select("a", "b"), links, sets, percent), "late-links")
+    links = rest if links is None else links.unionByName(rest)
+    return links
+
+
+def _compare_relatives(related: DataFrame, links: DataFrame | None, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between different groups among sets that relatives connect.
+
+    In each family, all members outside its largest group are compared with all members.
+    """
+    families = components(related).toDF("id", "family")
+    if links is None:
+        members = families.withColumn("component", F.col("id"))
+    else:
+        members = families.join(components(links).toDF("of", "component"), F.col("id") == F.col("of"), "left").select(
+            "id", "family", F.coalesce("component", "id").alias("component")
+        )
+    members = stored(members, "families")
+    sizes = (
+        members.groupBy("family", "component").count().groupBy("family")
+        .agg(F.sum("count").alias("members"), F.max(F.struct("count", "component")).alias("largest"))
+        .where("members > 2 and members > largest.count")  # of two, all is known
+        .select(
+            "family", F.col("largest.component").alias("largest"),
+            F.ceil((F.col("members") - F.col("largest.count")) / QUERY_BLOCK).cast("int").alias("query_blocks"),
+            F.ceil(F.col("members") / MEMBER_BLOCK).cast("int").alias("member_blocks"),
+        )
+    )
+    placed = members.join(sizes, "family").join(sets, "id")
+    # A block of queries meets each block of members in a task of its own.
+    block = lambda name, count: F.pmod(F.xxhash64("id", F.lit(name)), F.col(count)).cast("int")
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    asked = placed.where("component <> largest").select(
+        F.col("family").alias("of"), block("query", "query_blocks").alias("q"), each("member_blocks").alias("m"),
+        F.col("id").alias("asked"), F.col("component").alias("asked_component"), F.col("shingles").alias("asked_shingles"),
+    )
+    offered = placed.select("family", each("query_blocks").alias("q"), block("member", "member_blocks").alias("m"), "id", "component", "shingles")
+
+    def compare(queries: pa.Table, others: pa.Table) -> pa.Table:
+        found: list[tuple[int, int]] = []
+        if len(queries) and len(others):
+            own = [np.frombuffer(x.as_buffer(), np.uint64) for x in others.column("shingles")]
+            sizes = np.array([len(x) for x in own])
+            shingles, owner = np.concatenate(own), np.repeat(np.arange(len(own)), sizes)
+            order = np.argsort(shingles, kind="stable")
+            shingles, owner = shingles[order], owner[order]
+            ids, groups = others.column("id").to_numpy(), others.column("component").to_numpy()
+            for query, group, asked in zip(*(queries.column(c) for c in ("asked", "asked_component", "asked_shingles")), strict=True):
+                asked = np.frombuffer(asked.as_buffer(), np.uint64)
+                first, last = np.searchsorted(shingles, asked), np.searchsorted(shingles, asked, "right")
+                spans = last - first
+                places = np.arange(spans.sum()) + np.repeat(first - np.cumsum(spans) + spans, spans)
+                common = np.bincount(owner[places], minlength=len(own))
+                near = (100 * common >= percent * (len(asked) + sizes - common)) & (groups != group.as_py())
+                found += [(query.as_py(), int(i)) for i in ids[near]]
+        return pa.table([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return asked.groupBy("of", "q", "m").cogroup(offered.groupBy("family", "q", "m")).applyInArrow(compare, "a long, b long")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -177,18 +230,22 @@ def _sets(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """a, b and whether their full sets are similar enough."""
+    """a, b, and whether their full sets are linked, or at least related."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
+            linked, related = [], []
             for left, right in zip(batch.column(2), batch.column(3), strict=True):
                 left, right = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
                 common = len(np.intersect1d(left, right, assume_unique=True))
-                linked.append(100 * common >= percent * (len(left) + len(right) - common))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
+                union = len(left) + len(right) - common
+                linked.append(100 * common >= percent * union)
+                related.append(100 * common >= RELATED * union)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(linked, pa.bool_()), pa.array(related, pa.bool_())], ["a", "b", "linked", "related"]
+            )
 
     return (
         pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-        .select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long, linked boolean")
+        .select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long, linked boolean, related boolean")
     )
