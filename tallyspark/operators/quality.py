@@ -68,23 +68,23 @@ def parse_error_reasons(lines: DataFrame, sep: str = ",", num_fields: int = 5) -
 
 
 def batch_stragglers(score_log: DataFrame, sep: str = ",", num_fields: int = 5) -> DataFrame:
-    """Per receipt day: valid events dated before, on and after that UTC day.
+    """Per receipt day: valid events dated before, on and after that UTC day; zeros if all are rejects.
 
     ``log_day`` is the ``dt=YYYY-MM-DD`` folder of ``log_file``; rows without one are left out.
     """
-    parsed = annotate_lines(score_log, sep, num_fields).where(F.col("errors") == 0)
     day = log_day(F.col("log_file"))
-    day_start = F.unix_date(F.try_to_date(day, "yyyy-MM-dd")).cast("long") * F.lit(_DAY_MS)
-    t = F.col("timestamp_ms")
-    start = F.col("day_start_ms")
+    start = F.unix_date(F.try_to_date(day, "yyyy-MM-dd")).cast("long") * F.lit(_DAY_MS)
+    # Rejected lines have no time here, so every day with lines gets its row; the parse runs once.
+    t = F.when(F.col("errors") == 0, F.col("timestamp_ms"))
     return (
-        parsed.select(day.alias("log_day"), day_start.alias("day_start_ms"), "timestamp_ms")
-        .where(F.col("day_start_ms").isNotNull())
+        annotate_lines(score_log, sep, num_fields)
+        .where(start.isNotNull())
+        .select(day.alias("log_day"), (t < start).alias("before"), (t >= start + F.lit(_DAY_MS)).alias("after"))
         .groupBy("log_day")
         .agg(
-            F.count_if(t < start).alias("events_before"),
-            F.count_if((t >= start) & (t < start + F.lit(_DAY_MS))).alias("events_on_day"),
-            F.count_if(t >= start + F.lit(_DAY_MS)).alias("events_after"),
+            F.count_if("before").alias("events_before"),
+            F.count_if(~F.col("before") & ~F.col("after")).alias("events_on_day"),
+            F.count_if("after").alias("events_after"),
         )
     )
 
@@ -99,8 +99,10 @@ def unwindowable_events(
     """
     parsed = annotate_lines(score_log, sep, num_fields)
     t = F.col("timestamp_ms")
-    return parsed.where((F.col("errors") == 0) & (t > F.lit(start_ms)) & ~in_event_range(t)).select(
-        "log_file", "line_no", "user_name", "team_name", "score", "timestamp_ms"
+    return rows_where(
+        parsed,
+        (F.col("errors") == 0) & (t > F.lit(start_ms)) & ~in_event_range(t),
+        ["log_file", "line_no", "user_name", "team_name", "score", "timestamp_ms"],
     )
 
 
@@ -141,20 +143,25 @@ def receipt_delays(score_log: DataFrame, sep: str = ",", num_fields: int = 5) ->
     return events.groupBy("log_day").agg(*counts)
 
 
-def duplicate_deliveries(score_log: DataFrame) -> DataFrame:
-    """Per collector file: how much of it was delivered more than once.
+def duplicate_deliveries(score_log: DataFrame, sep: str = ",", num_fields: int = 5) -> DataFrame:
+    """Per collector file: how many of its valid lines were delivered more than once.
 
-    Columns: ``log_file, lines`` (rows), ``positions`` (distinct ``line_no``), ``repeated_rows``
-    (extra copies of rows delivered twice: equal file and line number), ``resent_lines``
-    (positions whose exact text already appears at another line number of the same file). The
-    score jobs never deduplicate, so these are the rows by which their totals count events twice.
+    Columns: ``log_file, lines`` (valid rows), ``positions`` (distinct ``line_no``),
+    ``repeated_rows`` (extra copies of rows delivered twice: equal file and line number),
+    ``resent_lines`` (positions whose exact text already appears at another line number of the
+    same file). The score jobs never deduplicate, so these are the rows by which their totals
+    count events twice; rejected lines add to no total and are left out.
 
-    Exact and skew-safe: rows are first grouped by position (file, line number, text), a key no
-    value can dominate; positions are then counted per text, a count that pre-aggregates in each
-    task even when one text (an empty line, say) fills a third of a file.
+    Only a digest of each text is shuffled. Rows are first grouped by position, a key no value can
+    dominate; positions are then counted per text, a count that pre-aggregates in each task.
     """
-    positions = score_log.groupBy("log_file", "line_no", "line").agg(F.count(F.lit(1)).alias("copies"))
-    per_text = positions.groupBy("log_file", "line").agg(
+    valid = rows_where(
+        annotate_lines(score_log, sep, num_fields),
+        F.col("errors") == 0,
+        ["log_file", "line_no", F.unhex(F.sha2("line", 256)).alias("text")],
+    )
+    positions = valid.groupBy("log_file", "line_no", "text").agg(F.count(F.lit(1)).alias("copies"))
+    per_text = positions.groupBy("log_file", "text").agg(
         F.count(F.lit(1)).alias("positions"), F.sum("copies").alias("rows")
     )
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import parse as P
 from tallyspark.plans import jobs, landing
-from tallyspark.session import run_dir
+from tallyspark.session import job_dir, run_dir
 from tallyspark.sources.lines import read_table, read_text
 from tallyspark.sources.sinks import write_text
 
@@ -40,7 +40,7 @@ def parse_pipe_error_count(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_pipe_log(spark: SparkSession, root: str) -> DataFrame:
     """Land the relay log as typed events plus quarantine and counters; return the events."""
-    out = run_dir(spark, "ingest_pipe_log")
+    out = job_dir(spark, "ingest_pipe_log", root)
     landed = landing.land_lines(relay_lines(spark, root), out, sep=SEP, num_fields=NUM_FIELDS)
     return landed.events.select(*P.EVENT_COLUMNS)
 

@@ -17,7 +17,7 @@ from tallyspark.operators.reports import format_team_scores, format_user_scores,
 from tallyspark.operators.scores import sum_scores, windowed_sum_scores
 from tallyspark.operators.timing import filter_after, fixed_windows, with_event_time
 from tallyspark.plans import jobs, landing
-from tallyspark.session import ensure_checkpoint_dir, run_dir
+from tallyspark.session import ensure_checkpoint_dir, job_dir, run_dir
 from tallyspark.sources.lines import read_log_days, read_table
 from tallyspark.sources.sinks import write_text
 
@@ -92,14 +92,14 @@ def unwindowable_events(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_score_log(spark: SparkSession, root: str) -> DataFrame:
     """Land typed events with provenance, a quarantine and counters; return the landed events."""
-    out = run_dir(spark, "ingest_score_log")
+    out = job_dir(spark, "ingest_score_log", root)
     landed = landing.land_lines(score_log(spark, root), out, landing.PROVENANCE, by_day=True)
     return landed.events.select(*landing.PROVENANCE, *P.EVENT_COLUMNS)
 
 
 def nightly_score_batch(spark: SparkSession, root: str) -> DataFrame:
     """The nightly batch over the files received on the analysed day; returns its summary row."""
-    return landing.nightly_score_batch(score_log(spark, root), ANALYSED_DAY, run_dir(spark, "nightly_score_batch"))
+    return landing.nightly_score_batch(score_log(spark, root), ANALYSED_DAY, job_dir(spark, "nightly_score_batch", root))
 
 
 def user_score(spark: SparkSession, root: str) -> DataFrame:
@@ -207,13 +207,3 @@ def top_users(spark: SparkSession, root: str) -> DataFrame:
 def top_teams(spark: SparkSession, root: str) -> DataFrame:
     """The ten teams with the highest all-time total."""
     return top_k(sum_scores(P.parse_events(_lines(spark, root)), "team"), "team_name", 10)
-
-
-def user_report_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The user report's lines without writing them (for inspection)."""
-    return format_user_scores(jobs.user_totals(_lines(spark, root)))
-
-
-def write_report(spark: SparkSession, root: str, path: str) -> str:
-    """Write the user report of the log under ``root`` to ``path``; returns ``path``."""
-    return write_text(user_report_lines(spark, root), path)

@@ -124,8 +124,9 @@ ERRORS_BY_REASON_SQL = f"""SELECT reason, CAST(count(*) AS BIGINT) AS errors
 FROM ({PARSE_ERRORS_SQL}) GROUP BY reason"""
 
 STRAGGLERS_BY_DAY_SQL = f"""WITH {parsed_lines_sql("score_lines")}, dated AS (
-  SELECT regexp_extract(log_file, 'dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS log_day, timestamp_ms
-  FROM checked WHERE errors = 0
+  SELECT regexp_extract(log_file, 'dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS log_day,
+         CASE WHEN errors = 0 THEN timestamp_ms END AS timestamp_ms
+  FROM checked
 ), bounded AS (
   SELECT log_day, timestamp_ms,
          CAST(epoch_ms(CAST(try_cast(log_day AS DATE) AS TIMESTAMP)) AS BIGINT) AS d
@@ -211,8 +212,9 @@ SELECT log_day, CAST(count(*) AS BIGINT) AS events,
        max(delay) AS max_delay_ms
 FROM timed WHERE log_day <> '' GROUP BY log_day"""
 
-DUPLICATE_DELIVERIES_SQL = """SELECT log_file, CAST(count(*) AS BIGINT) AS lines,
+DUPLICATE_DELIVERIES_SQL = f"""WITH {parsed_lines_sql("score_lines")}
+SELECT log_file, CAST(count(*) AS BIGINT) AS lines,
        CAST(count(DISTINCT line_no) AS BIGINT) AS positions,
        CAST(count(*) - count(DISTINCT line_no) AS BIGINT) AS repeated_rows,
        CAST(count(DISTINCT line_no) - count(DISTINCT line) AS BIGINT) AS resent_lines
-FROM score_lines GROUP BY log_file"""
+FROM checked WHERE errors = 0 GROUP BY log_file"""

@@ -8,6 +8,8 @@ all executors are threads of one machine, is a fresh scratch folder used when no
 
 from __future__ import annotations
 
+import hashlib
+import re
 import tempfile
 import uuid
 
@@ -22,7 +24,7 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):  # local-cluster has executors of its own
             raise RuntimeError(
                 "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
                 "to a folder every executor can reach"
@@ -41,3 +43,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/tallyspark-runs/{job}/{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder under the shared folder where ``job`` keeps what it lands from ``source``.
+
+    It is the same on every run, so a rerun replaces what the last one wrote.
+    """
+    return f"{shared_dir(spark)}/tallyspark-jobs/{job}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
