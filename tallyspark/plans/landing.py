@@ -12,7 +12,8 @@ import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.operators.parse import EVENT_COLUMNS, annotate_lines, reasons_column
@@ -66,8 +67,9 @@ def land_lines(
     ``dt``, the receipt day of ``log_file``. ``<root>/landed/kind=event`` is the typed event
     table (provenance plus the parsed event of each valid row, repeats kept);
     ``<root>/landed/kind=rejected`` is the quarantine (provenance, the raw line and all
-    reasons). ``<root>/counters`` records the line and error counts per day; they and the
-    returned counts cover ``days`` when given (the days this run received), else every day.
+    reasons). With ``by_day`` the run covers ``days``, or the days found in ``lines`` if none are
+    given, and replaces all that was landed for them before, also where nothing new comes. The
+    returned counts and ``<root>/counters``, which has them per day, are of the run's days alone.
     """
     spark = lines.sparkSession
     parts = ["dt"] if by_day else []
@@ -82,26 +84,30 @@ def land_lines(
         F.when(valid, F.lit(EVENT)).otherwise(F.lit(REJECTED)).alias("kind"),
         *day,
     )
+    of_run = F.lit(True)
+    if by_day:
+        # As many days as the log spans, however many its lines; lines without a day are one more.
+        covered = list(days) if days else [r.dt for r in lines.select(*day).distinct().collect()]
+        of_run = F.coalesce("dt", F.lit("")).isin([d or "" for d in covered])
+    _clear(landed, f"{root}/landed", ["kind", *parts], of_run)
     write_table(landed, f"{root}/landed", ["kind", *parts])
-    written = spark.read.parquet(f"{root}/landed")
-    if by_day and days:
-        written = written.where(F.col("dt").isin(list(days)))
+    table = spark.read.schema(landed.schema).parquet(f"{root}/landed")
+    written = table.where(of_run)
     counters = written.groupBy(*parts).agg(
         F.count(F.lit(1)).alias("input_lines"),
         F.count_if(F.col("kind") == EVENT).alias("valid_lines"),
         F.count_if(F.col("kind") == REJECTED).alias("rejected_lines"),
         F.coalesce(F.sum("errors"), F.lit(0)).cast("long").alias("parse_errors"),
     )
+    if by_day:
+        _clear(counters, f"{root}/counters", parts, of_run)
     write_table(counters, f"{root}/counters", parts)
-    run_counters = spark.read.parquet(f"{root}/counters")
-    if by_day and days:
-        run_counters = run_counters.where(F.col("dt").isin(list(days)))
-    totals = run_counters.agg(
+    totals = counters.agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ["input_lines", "valid_lines", "rejected_lines", "parse_errors"]]
     ).first()
     return LandingResult(
-        events=spark.read.parquet(f"{root}/landed/kind={EVENT}").select(*provenance, *EVENT_COLUMNS, *parts),
-        quarantine=spark.read.parquet(f"{root}/landed/kind={REJECTED}").select(*provenance, "line", "reasons", *parts),
+        events=table.where(F.col("kind") == EVENT).select(*provenance, *EVENT_COLUMNS, *parts),
+        quarantine=table.where(F.col("kind") == REJECTED).select(*provenance, "line", "reasons", *parts),
         input_lines=int(totals["input_lines"]),
         valid_lines=int(totals["valid_lines"]),
         rejected_lines=int(totals["rejected_lines"]),
@@ -109,6 +115,22 @@ def land_lines(
     )
 
 
+def _clear(new: DataFrame, path: str, parts: Sequence[str], of_run: Column) -> None:
+    """Replace what earlier runs landed for the run's days by empty partitions.
+
+    Writing new rows replaces only the partitions that they fall in; a day that no longer has any
+    rejects, say, would otherwise keep its old ones.
+    """
+    try:
+        old = new.sparkSession.read.schema(new.schema).parquet(path)
+    except AnalysisException:  # the first run
+        return
+    empty = new.drop(*parts).limit(0)
+    for row in old.where(of_run).select(*parts).distinct().collect():
+        folder = "/".join(f"{name}={row[name] or '__HIVE_DEFAULT_PARTITION__'}" for name in parts)
+        empty.write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def day_start_ms(day: str) -> int:
     """Epoch milliseconds of 00:00 UTC on ``day`` (``YYYY-MM-DD``)."""
     d = _dt.date.fromisoformat(day)
@@ -124,7 +146,8 @@ def nightly_score_batch(score_log: DataFrame, day: str, root: str) -> DataFrame:
     parse_errors, users, team_windows``. A rerun replaces the day's outputs.
     """
     spark = score_log.sparkSession
-    landed = land_lines(read_log_days(score_log, [day]), root, PROVENANCE, by_day=True, days=[day])
+    provenance = [c for c in PROVENANCE if c in score_log.columns]  # text files have no line_no
+    landed = land_lines(read_log_days(score_log, [day]), root, provenance, by_day=True, days=[day])
     events = landed.events.where(F.col("dt") == day).select(*EVENT_COLUMNS)
     user_report = f"{root}/reports/user_score/dt={day}"
     team_report = f"{root}/reports/hourly_team_score/dt={day}"
@@ -158,5 +181,7 @@ def daily_team_score(score_log: DataFrame, day: str, table: str, duration: str =
     next_day = (_dt.date.fromisoformat(day) + _dt.timedelta(days=1)).isoformat()
     lines = read_log_days(score_log, [day, next_day])
     totals = team_window_totals(lines, duration, start_ms=start - 1, stop_ms=start + _DAY_MS)
-    write_table(totals.withColumn("dt", F.lit(day)), table, ["dt"])
-    return spark.read.parquet(table).where(F.col("dt") == day).select(*TEAM_WINDOW_COLUMNS)
+    # The day's folder is written as a whole, so a rerun without events leaves it empty.
+    totals = totals.select(*TEAM_WINDOW_COLUMNS)
+    totals.write.mode("overwrite").parquet(f"{table}/dt={day}")
+    return spark.read.schema(totals.schema).parquet(f"{table}/dt={day}")

@@ -69,13 +69,14 @@ def read_log_days(score_log: DataFrame, days: Sequence[str], root: str = "scores
     """Rows of the day folders ``<root>/dt=<day>/`` of a score-log table.
 
     The prefix test on ``log_file`` is pushed down to the Parquet scan, so row groups of other
-    days are skipped; for a folder-partitioned log, read the day folders directly instead.
+    days are skipped. Lines of text files, whose ``log_file`` is a full path, match by its folder.
     """
     if not days:
         raise ValueError("name at least one day")
     cond = None
     for day in days:
-        c = F.col("log_file").startswith(f"{root}/dt={day}/")
+        folder = f"{root}/dt={day}/"
+        c = F.col("log_file").startswith(folder) | F.col("log_file").contains(f"/{folder}")
         cond = c if cond is None else cond | c
     return score_log.where(cond)
 

@@ -174,3 +174,39 @@ def test_daily_jobs_on_day_folders(spark, tmp_out):
     assert {r.log_file.split("/dt=")[1][:10] for r in lines.collect()} == {"2026-03-09", "2026-03-10"}
     totals = jobs.team_window_totals(lines, "1 hour", start_ms=1773014399999, stop_ms=1773100800000)
     assert sorted((r.team_name, r.total_score) for r in totals.collect()) == [("t1", 3), ("t1", 5)]
+
+
+def test_landing_reruns_with_changed_input(spark, tmp_out):
+    root, day = f"{tmp_out}/landed", "scores/dt=2026-03-09/c-00.log"
+    good, bad = (day, 1, None, "a,t1,5,1773050000000,x"), (day, 2, None, "junk")
+    # Made-up days: mixed, corrected, all rejected, empty, and good again.
+    for rows, valid, rejected in ([good, bad], 1, 1), ([good], 1, 0), ([bad], 0, 1), ([], 0, 0), ([good], 1, 0):
+        result = landing.land_lines(_score_log(spark, rows), root, landing.PROVENANCE, by_day=True, days=["2026-03-09"])
+        assert (result.input_lines, result.valid_lines, result.rejected_lines) == (len(rows), valid, rejected)
+        assert (result.events.count(), result.quarantine.count()) == (valid, rejected)
+
+
+def test_daily_totals_rerun_without_events(spark, tmp_out):
+    log = _score_log(spark, LOG_ROWS)
+    assert landing.daily_team_score(log, "2026-03-09", f"{tmp_out}/daily").count() == 2
+    assert landing.daily_team_score(log.limit(0), "2026-03-09", f"{tmp_out}/daily").count() == 0
+
+
+def test_totals_do_not_depend_on_order(spark):
+    from pyspark.errors import PySparkException
+
+    from tallyspark.operators.scores import sum_scores
+
+    most = 2**63 - 1
+    for scores in ([most, most, -most], [most, -most, most], [-most, most, most]):
+        events = spark.createDataFrame([("a", s) for s in scores], "user_name string, score long").coalesce(1)
+        assert sum_scores(events, "user").first().total_score == most
+    with pytest.raises(PySparkException, match="ARITHMETIC_OVERFLOW"):
+        sum_scores(spark.createDataFrame([("a", most), ("a", 1)], "user_name string, score long"), "user").collect()
+
+
+def test_a_day_of_rejects_has_a_row_of_zeros(spark):
+    from tallyspark.operators.quality import batch_stragglers
+
+    log = _score_log(spark, [("scores/dt=2026-03-09/c-00.log", 1, None, "junk")])
+    assert [tuple(r) for r in batch_stragglers(log).collect()] == [("2026-03-09", 0, 0, 0)]
