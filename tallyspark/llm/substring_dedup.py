@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from . import blocks
 from .wordhash import BYTE_VALUES, mix, powers, text_slices, windows
 
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 SEED = 26
 STRETCH = 25  # strings handled together, at most
 END = 0xFF  # ends a stretch; no UTF-8 text has this byte
