@@ -16,24 +16,33 @@ from .storage import stored
 def components(links: DataFrame) -> DataFrame:
     """Columns id, component for every node of ``links`` (a, b); component is its smallest node."""
     links = stored(_tidy(links.select("a", "b")), "links")
-    state = None
-    while True:
+    while not _settled(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("least"))
-        large = _tidy(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")))
+        large = both.join(least_linked(links), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
             least.select("a", F.col("least").alias("b"))
         )
         links = stored(_tidy(small), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     ends = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return ends.unionByName(links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
 
 
+def least_linked(links: DataFrame) -> DataFrame:
+    """a, least: for every node, the smallest of itself and the nodes linked to it."""
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return both.groupBy("a").agg(F.least(F.min("b"), "a").alias("least"))
+
+
+def _settled(links: DataFrame) -> bool:
+    """Is every node linked to one smaller node, or only to larger ones?"""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")).unionByName(
+        links.select(F.col("b").alias("id"), F.lit(0).alias("smaller"), F.lit(1).alias("larger"))
+    )
+    counts = ends.groupBy("id").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return counts.where("smaller + larger > 1 and smaller > 0").agg(F.count("*")).first()[0] == 0
+
+
 def _tidy(links: DataFrame) -> DataFrame:
     """Each link once, from its larger to its smaller end; none from a node to itself."""
     return links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import components
+from .components import components, least_linked
 from .storage import stored
 from .wordhash import mix, text_slices, windows, word_hashes
 
@@ -81,12 +81,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75, length: int = 5) -> Data
         sketched.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("id")), "distinct-sets"
     )
     buckets = _buckets(sketched.join(sets.select("id").distinct(), F.col("doc_id") == F.col("id"), "left_semi"))
-    links = _links(docs, buckets, percent, length)
-    found = components(links).withColumnRenamed("id", "linked_id")
+    groups, joined = _groups(docs, buckets, percent, length)
     return (
         sketched.join(sets, same_set, "left")
-        .join(found, F.col("id") == F.col("linked_id"), "left")
-        .select("doc_id", F.col("n_shingles").cast("long"), F.coalesce("component", "id", "doc_id").alias("component_id"))
+        .join(groups.toDF("of", "own_group"), F.col("id") == F.col("of"), "left")
+        .withColumn("own_group", F.coalesce("own_group", "id", "doc_id"))
+        .join(joined.toDF("joined", "whole_group"), F.col("own_group") == F.col("joined"), "left")
+        .select("doc_id", F.col("n_shingles").cast("long"), F.coalesce("whole_group", "own_group").alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 
@@ -123,16 +124,17 @@ def _buckets(sketched: DataFrame) -> DataFrame:
     return stored(members.join(shared.select("bucket"), "bucket"), "buckets")
 
 
-def _links(docs: DataFrame, buckets: DataFrame, percent: int, length: int) -> DataFrame:
-    """Enough confirmed links (a, b) to connect all that any confirmed link connects."""
+def _groups(docs: DataFrame, buckets: DataFrame, percent: int, length: int) -> tuple[DataFrame, DataFrame]:
+    """Two tables (id, component): groups that leaders connect, and which of these belong together."""
     sets = stored(_sets(docs, buckets.select("id").distinct(), length), "shingle-sets")
     links = tested = None
     for turn in range(LEADER_ROUNDS):
         if links is None:
             members = buckets.withColumn("component", F.col("id"))
         else:
-            members = buckets.join(components(links).withColumnRenamed("id", "of"), F.col("id") == F.col("of"), "left").select(
-                "bucket", "id", "size", F.coalesce("component", "id").alias("component")
+            # Sets linked to the same set are connected already.
+            members = buckets.join(least_linked(links).toDF("of", "least"), F.col("id") == F.col("of"), "left").select(
+                "bucket", "id", "size", F.coalesce("least", "id").alias("component")
             )
         order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
         leaders = (
@@ -157,23 +159,20 @@ def _links(docs: DataFrame, buckets: DataFrame, percent: int, length: int) -> Da
         if new.isEmpty():
             break
         links = new if links is None else links.unionByName(new)
-    rest = stored(_compare_relatives(tested.where("related").select("a", "b"), links, sets, percent), "late-links")
-    links = rest if links is None else links.unionByName(rest)
-    return links
+    groups = components(tested.where("linked"))
+    late = _compare_relatives(tested.where("related").select("a", "b"), groups, sets, percent)
+    return groups, components(late)
 
 
-def _compare_relatives(related: DataFrame, links: DataFrame | None, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between different groups among sets that relatives connect.
+def _compare_relatives(related: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups with a link between them, among sets that relatives connect.
 
     In each family, all members outside its largest group are compared with all members.
     """
     families = components(related).toDF("id", "family")
-    if links is None:
-        members = families.withColumn("component", F.col("id"))
-    else:
-        members = families.join(components(links).toDF("of", "component"), F.col("id") == F.col("of"), "left").select(
-            "id", "family", F.coalesce("component", "id").alias("component")
-        )
+    members = families.join(groups.toDF("of", "component"), F.col("id") == F.col("of"), "left").select(
+        "id", "family", F.coalesce("component", "id").alias("component")
+    )
     members = stored(members, "families")
     sizes = (
         members.groupBy("family", "component").count().groupBy("family")
@@ -191,27 +190,27 @@ def _compare_relatives(related: DataFrame, links: DataFrame | None, sets: DataFr
     each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     asked = placed.where("component <> largest").select(
         F.col("family").alias("of"), block("query", "query_blocks").alias("q"), each("member_blocks").alias("m"),
-        F.col("id").alias("asked"), F.col("component").alias("asked_component"), F.col("shingles").alias("asked_shingles"),
+        F.col("component").alias("asked_component"), F.col("shingles").alias("asked_shingles"),
     )
-    offered = placed.select("family", each("query_blocks").alias("q"), block("member", "member_blocks").alias("m"), "id", "component", "shingles")
+    offered = placed.select("family", each("query_blocks").alias("q"), block("member", "member_blocks").alias("m"), "component", "shingles")
 
     def compare(queries: pa.Table, others: pa.Table) -> pa.Table:
-        found: list[tuple[int, int]] = []
+        found: set[tuple[int, int]] = set()
         if len(queries) and len(others):
             own = [np.frombuffer(x.as_buffer(), np.uint64) for x in others.column("shingles")]
             sizes = np.array([len(x) for x in own])
             shingles, owner = np.concatenate(own), np.repeat(np.arange(len(own)), sizes)
             order = np.argsort(shingles, kind="stable")
             shingles, owner = shingles[order], owner[order]
-            ids, groups = others.column("id").to_numpy(), others.column("component").to_numpy()
-            for query, group, asked in zip(*(queries.column(c) for c in ("asked", "asked_component", "asked_shingles")), strict=True):
+            groups = others.column("component").to_numpy()
+            for group, asked in zip(queries.column("asked_component").to_pylist(), queries.column("asked_shingles"), strict=True):
                 asked = np.frombuffer(asked.as_buffer(), np.uint64)
                 first, last = np.searchsorted(shingles, asked), np.searchsorted(shingles, asked, "right")
                 spans = last - first
                 places = np.arange(spans.sum()) + np.repeat(first - np.cumsum(spans) + spans, spans)
                 common = np.bincount(owner[places], minlength=len(own))
-                near = (100 * common >= percent * (len(asked) + sizes - common)) & (groups != group.as_py())
-                found += [(query.as_py(), int(i)) for i in ids[near]]
+                near = (100 * common >= percent * (len(asked) + sizes - common)) & (groups != group)
+                found.update((group, other) for other in groups[near].tolist())
         return pa.table([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     return asked.groupBy("of", "q", "m").cogroup(offered.groupBy("family", "q", "m")).applyInArrow(compare, "a long, b long")
