@@ -15,18 +15,20 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from operator import eq
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .wordhash import mix
+
 BUCKETS = 1 << 18
 CACHED_WORDS = 200_000
 # A word said again 1 to 4 words later is one of these features, counted as often as a usual
 # word has features of its own.
-REPEATS = tuple(zlib.crc32(b"again %d" % lag) % BUCKETS for lag in (1, 2, 3, 4))
+REPEATS = [zlib.crc32(b"again %d" % lag) % BUCKETS for lag in (1, 2, 3, 4)]
 REPEAT_TIMES = 10
 
 
@@ -36,26 +38,38 @@ class QualityModel:
 
     pull: np.ndarray
 
-    def word(self, word: bytes) -> tuple[float, int]:
-        ids = word_features(word)
-        return float(self.pull[ids].sum()), len(ids)
-
 
-def word_features(word: bytes) -> list[int]:
-    """Hashed ids of a word: itself and its character 3- to 5-grams, with ``<`` and ``>`` as ends.
+def word_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed ids of the words' features, and the place of the word that each belongs to.
 
-    A word of over 40 bytes gives the n-grams of its whole length too.
+    A word's features are itself and its character 3- to 5-grams, with ``<`` and ``>`` as ends,
+    however long it is.
     """
-    framed = b"<" + word + b">"
-    ids = [zlib.crc32(framed) % BUCKETS]
-    for n in (3, 4, 5):
-        ids += [zlib.crc32(framed[i : i + n], n) % BUCKETS for i in range(len(framed) - n + 1)]
-    return ids
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    raw = np.frombuffer(b"".join([b"<%b>" % word for word in words]), np.uint8).astype(np.uint64)
+    owner = np.repeat(np.arange(len(words)), sizes)
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(raw))  # bytes to the word's end
+    ids, owners = [_crcs(words) % BUCKETS], [np.arange(len(words))]
+    grams = raw
+    for n in range(2, 6):
+        grams = grams[:-1] * np.uint64(256) + raw[n - 1 :]
+        if n >= 3:
+            whole = left[: len(grams)] >= n
+            ids.append((mix(grams[whole] * np.uint64(8) + np.uint64(n)) % np.uint64(BUCKETS)).astype(np.int64))
+            owners.append(owner[: len(grams)][whole])
+    return np.concatenate(ids), np.concatenate(owners)
+
 
+def _crcs(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words), np.int64, len(words))
 
-def repeats(words: list[bytes]) -> list[int]:
-    """How often a word is the same as the one 1, 2, 3 and 4 words before, times its weight."""
-    return [REPEAT_TIMES * sum(map(eq, words, words[lag:])) for lag in range(1, len(REPEATS) + 1)]
+
+def repeats(numbers: np.ndarray) -> np.ndarray:
+    """How often a word is the same as the one 1, 2, 3 and 4 words before, times its weight.
+
+    Words are given as numbers, the same for equal words.
+    """
+    return REPEAT_TIMES * np.array([np.count_nonzero(numbers[lag:] == numbers[:-lag]) for lag in range(1, len(REPEATS) + 1)])
 
 
 def train_quality(
@@ -96,18 +110,11 @@ def fit(examples: list[tuple[bytes, int]], dim: int = 8, epochs: int = 5, rate:
     random = np.random.default_rng(7)
     vectors = random.uniform(-1 / dim, 1 / dim, (BUCKETS, dim)).astype(np.float32)
     layer = np.zeros((2, dim), np.float32)
-    seen: dict[bytes, list[int]] = {}
     documents = []
     for text, label in examples:
-        ids: list[int] = []
         words = text.split()
-        for word in words:
-            if word not in seen:
-                seen[word] = word_features(word)
-            ids += seen[word]
-        for feature, times in zip(REPEATS, repeats(words), strict=True):
-            ids += [feature] * times
-        found, times = np.unique(np.array(ids, np.int32), return_counts=True)
+        ids = np.concatenate([word_features(words)[0], np.repeat(REPEATS, repeats(_crcs(words)))])
+        found, times = np.unique(ids, return_counts=True)
         documents.append((found, (times / max(1, len(ids))).astype(np.float32), label))
     steps, step = epochs * len(documents), 0
     for _ in range(epochs):
@@ -135,21 +142,25 @@ def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one number per feature bucket: 1 MB
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = shared.value, {}
+        model = shared.value
+        known: dict[bytes, int] = {}  # a word's place in the arrays of its features' sum and count
+        pulls, sizes = np.zeros(0), np.zeros(0, np.int64)
         for batch in batches:
             scores = []
-            for text in batch.column(1):
-                words = (text.as_py() or b"").split()
-                again = repeats(words)
-                pull, features = float(np.dot(again, model.pull[list(REPEATS)])), sum(again)
-                for word, times in Counter(words).items():
-                    if (found := known.get(word)) is None:
-                        if len(known) >= CACHED_WORDS:
-                            known.clear()
-                        found = known[word] = model.word(word)
-                    pull += times * found[0]
-                    features += times * found[1]
-                scores.append(1 / (1 + np.exp(-np.clip(pull / max(1, features), -30, 30))))
+            for start in range(0, batch.num_rows, 256):
+                texts = [(text.as_py() or b"").split() for text in batch.column(1).slice(start, 256)]
+                if len(known) > CACHED_WORDS:
+                    known, pulls, sizes = {}, pulls[:0], sizes[:0]
+                new = list(set(chain.from_iterable(texts)).difference(known))
+                ids, owners = word_features(new)
+                known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
+                pulls = np.append(pulls, np.bincount(owners, model.pull[ids], len(new)))
+                sizes = np.append(sizes, np.bincount(owners, minlength=len(new)))
+                for words in texts:
+                    own = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+                    again = repeats(own)
+                    pull = pulls[own].sum() + again @ model.pull[REPEATS]
+                    scores.append(1 / (1 + np.exp(-np.clip(pull / max(1, sizes[own].sum() + again.sum()), -30, 30))))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
