@@ -14,16 +14,20 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .lattice import PieceIndex, by_length, codes
 from .vocabulary import SPACE
 
 CHUNK = 1 << 15  # characters; longer texts are split
 REMEMBERED = 300_000
+TOGETHER = 1 << 22  # bytes of text whose new units are segmented at once
 NEVER = float("-inf")
 LITERAL = "\ud800"  # a SPACE character of the text itself; no valid text has a lone surrogate
 UNIT = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
@@ -43,7 +47,9 @@ class Pieces:
         self.begins = dict.fromkeys((piece[:i] for piece in self.known for i in range(1, len(piece))), (-1, NEVER)) | self.known
         self.reach = max(map(len, self.known), default=1)
         self.byte_score = min((score for _, score in self.known.values()), default=0.0) - 10
-        self.units: dict[str, tuple[float, list[int]]] = {}
+        self.index = PieceIndex(list(self.known), (score for _, score in self.known.values()))
+        self.ids = np.array([i for i, _ in self.known.values()], np.int32)
+        self.units: dict[str, bytes] = {}  # ids as the bytes of 32-bit integers
 
     def best(self, text: str, start: int, limit: int) -> tuple[list[float], list[tuple[int, int]]]:
         """Best scores of reaching each position from ``start`` with pieces that begin before
@@ -71,28 +77,40 @@ class Pieces:
             if piece >= 0:
                 ids.append(piece)
             else:
-                character = SPACE if text[begin] == LITERAL else " " if text[begin] == SPACE else text[begin]
-                ids += [self.first_byte + byte for byte in reversed(character.encode())]
+                ids += self.spelled(text[begin])
             end = begin
         return ids[::-1]
 
-    def unit(self, text: str) -> tuple[float, list[int]]:
-        if (found := self.units.get(text)) is None:
-            if len(self.units) >= REMEMBERED:
-                self.units.clear()
-            scores, ways = self.best(text, 0, len(text))
-            found = self.units[text] = scores[-1], self.trace(text, ways, 0, len(text))
-        return found
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text whose spaces are marked."""
-        ids: list[int] = []
-        for unit in UNIT.findall(text):
-            ids += self.unit(unit)[1]
-        return ids
+    def spelled(self, character: str) -> list[int]:
+        """Ids of the character's bytes, last byte first."""
+        character = SPACE if character == LITERAL else " " if character == SPACE else character
+        return [self.first_byte + byte for byte in reversed(character.encode())]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of texts whose spaces are marked."""
+        if len(self.units) >= REMEMBERED:
+            self.units.clear()
+        split = [UNIT.findall(text) for text in texts]
+        self.learn(set(chain.from_iterable(split)).difference(self.units))
+        return [np.frombuffer(b"".join(map(self.units.__getitem__, units)), np.int32) for units in split]
+
+    def learn(self, units: set[str]) -> None:
+        """Segment new units, most of them all at once."""
+        for _, group in by_length(units):
+            pieces, whole = self.index.best(codes(group))
+            used = pieces.T >= 0
+            ids = self.ids[pieces.T[used]].tobytes()
+            ends = (4 * np.cumsum(used.sum(1))).tolist()
+            self.units.update((unit, ids[a:b]) for unit, a, b, ok in zip(group, [0, *ends], ends, whole.tolist()) if ok)
+        for unit in units.difference(self.units):  # very long, or with characters that no piece has
+            ways = self.best(unit, 0, len(unit))[1]
+            self.units[unit] = np.array(self.trace(unit, ways, 0, len(unit)), np.int32).tobytes()
 
     def transfer(self, text: str, size: int) -> np.ndarray:
-        """The matrix of a chunk of ``size`` characters; ``text`` shows what follows it as well."""
+        """The matrix of a chunk of ``size`` characters; ``text`` shows what follows it as well.
+
+        What all ways share would add the same to every entry, and is left out.
+        """
         out = np.full((self.reach, self.reach), -np.inf)
         cuts = [m.start() for m in UNIT.finditer(text, 0, size) if m.start() >= self.reach and _is_cut(text, m.start())]
         if not cuts:
@@ -102,22 +120,22 @@ class Pieces:
             return out
         # All ways meet at the first and last cut, so only the outer parts depend on the states.
         first, last = cuts[0], cuts[-1]
-        middle = sum(self.unit(unit)[0] for unit in UNIT.findall(text, first, last))
         ends = np.array(self.best(text[last:], 0, size - last)[0][size - last :])
         for a in range(self.reach):
-            out[a, : len(ends)] = self.best(text[:first], a, first)[0][first] + middle + ends
+            out[a, : len(ends)] = self.best(text[:first], a, first)[0][first] + ends
         return out
 
-    def between(self, text: str, size: int, a: int, b: int) -> list[int]:
+    def between(self, text: str, size: int, a: int, b: int) -> np.ndarray:
         """Ids of the pieces that begin in the chunk, between its two boundary states."""
         cuts = [m.start() for m in UNIT.finditer(text, 0, size) if m.start() >= max(a, 1) and _is_cut(text, m.start())]
         last = cuts[-1] if cuts else a
         scores, ways = self.best(text[last:], 0, size - last)
-        head = []
-        if cuts:
-            head_ways = self.best(text[: cuts[0]], a, cuts[0])[1]
-            head = self.trace(text, head_ways, a, cuts[0]) + self.encode(text[cuts[0] : last])
-        return head + self.trace(text[last:], ways, 0, size - last + b)
+        tail = self.trace(text[last:], ways, 0, size - last + b)
+        if not cuts:
+            return np.array(tail, np.int32)
+        head_ways = self.best(text[: cuts[0]], a, cuts[0])[1]
+        head = self.trace(text, head_ways, a, cuts[0])
+        return np.concatenate([np.array(head, np.int32), *self.encode([text[cuts[0] : last]]), np.array(tail, np.int32)])
 
 
 def _is_cut(text: str, i: int) -> bool:
@@ -140,8 +158,11 @@ def encode_documents(docs: DataFrame, vocabulary: list[tuple[str, float]], chunk
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [np.array(shared.value.encode(marked(text.as_py())), np.int32) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(ids)], ["doc_id", "ids"])
+            part_of = np.cumsum(pc.binary_length(batch.column(1)).to_numpy()) // TOGETHER
+            for start, stop in pairwise([*np.flatnonzero(np.diff(part_of, prepend=-1)), batch.num_rows]):
+                part = batch.slice(start, stop - start)
+                ids = shared.value.encode([marked(text.as_py()) for text in part.column(1)])
+                yield pa.RecordBatch.from_arrays([part.column(0), _lists(ids)], ["doc_id", "ids"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     usual = rows.where(F.length("text") < chunk).mapInArrow(encode, "doc_id long, ids array<int>")
@@ -186,7 +207,7 @@ def _encode_giants(rows: DataFrame, shared, chunk: int) -> DataFrame:
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size, text, a, b = (batch.column(name).to_pylist() for name in ("size", "text", "a", "b"))
-            ids = [np.array(shared.value.between(t.decode("utf-8", "surrogatepass"), *own), np.int32) for t, *own in zip(text, size, a, b, strict=True)]
+            ids = [shared.value.between(t.decode("utf-8", "surrogatepass"), *own) for t, *own in zip(text, size, a, b, strict=True)]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in ("doc_id", "digest", "part", "copies")), _lists(ids)], ["doc_id", "digest", "part", "copies", "ids"])
 
     key = "doc_id long, digest string, part int"
@@ -206,11 +227,13 @@ def _encode_giants(rows: DataFrame, shared, chunk: int) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, vocabulary: list[tuple[str, float]]) -> DataFrame:
     """``encoded`` (doc_id, ids) with the ``text`` that the ids stand for; null and no ids give ""."""
-    shared = encoded.sparkSession.sparkContext.broadcast(Pieces(vocabulary).texts)
+    shared = encoded.sparkSession.sparkContext.broadcast(Pieces(vocabulary).texts)  # a few hundred KB
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts_of = shared.value.__getitem__
         for batch in batches:
-            texts = [b"".join(map(shared.value.__getitem__, ids.as_py() or []))[1:].decode("utf-8", "replace") for ids in batch.column(1)]
+            own = (() if ids.values is None else ids.values.to_numpy(zero_copy_only=False).tolist() for ids in batch.column(1))
+            texts = [b"".join(map(texts_of, ids))[1:].decode("utf-8", "replace") for ids in own]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
