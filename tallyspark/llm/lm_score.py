@@ -12,19 +12,20 @@ by range of the words' hashes, and gets counts and probabilities back in the sam
 
 from __future__ import annotations
 
-import hashlib
 import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain, compress
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import blocks
+from .lattice import LONGEST, PieceIndex, by_length, codes
 from .storage import stored
 from .vocabulary import SPACE
 
@@ -40,6 +41,7 @@ class Lattice:
     def __init__(self, pieces: dict[bytes, float], stop: float = 0.3):
         self.pieces, self.go, self.stop = pieces, math.log(1 - stop), math.log(stop)
         self.begins = {piece[:i] for piece in pieces for i in range(1, len(piece) + 1)}
+        self.index = PieceIndex(list(pieces), pieces.values())
 
     @classmethod
     def of_vocabulary(cls, vocabulary: list[tuple[str, float]]) -> Lattice:
@@ -77,6 +79,26 @@ class Lattice:
         """Natural log of the word's probability, all segmentations together."""
         return self.forward(self.edges(word))[-1] - self.go + self.stop
 
+    def log_probabilities(self, words: list[bytes]) -> np.ndarray:
+        """``log_probability`` of distinct words, most of them computed at once."""
+        out = dict.fromkeys(words, 0.0)
+        for size, group in by_length(words):
+            reached = self.index.forward(self.index.parts(codes(group)), size, self.go)[-1]
+            out.update(zip(group, (reached - self.go + self.stop).tolist(), strict=True))
+        out.update((word, self.log_probability(word)) for word in words if len(word) > LONGEST)
+        return np.fromiter(out.values(), float, len(words))
+
+    def expect_all(self, words: list[bytes]) -> dict[bytes, float]:
+        """How often each piece is expected in the words, taken together."""
+        total = np.zeros(len(self.pieces))
+        for _, group in by_length(words):
+            total += self.index.expected(codes(group), self.go)
+        counts = dict(zip(self.pieces, total.tolist(), strict=True))
+        for word in words:
+            if len(word) > LONGEST:
+                self.expect(word, counts)
+        return counts
+
     def expect(self, word: bytes, into_counts: dict[bytes, float]) -> None:
         """Add how often each piece is expected in the word to ``into_counts``."""
         into = self.edges(word)
@@ -105,8 +127,11 @@ def score_documents(
     ranges = max(16, 2 * count)
 
     def ask(block: pa.Table) -> pa.Table:
-        number, by_range = block.column("block")[0].as_py(), _distinct(block, ranges)
-        rows = [(i, number, b" ".join(words), np.array(counts, np.int64).tobytes()) for i, (words, counts) in by_range.items()]
+        words, texts = _numbered(block)
+        learned = [own for own, keep in zip(texts, block.column("learned").to_pylist(), strict=True) if keep]
+        counts = np.bincount(np.concatenate([*learned, np.zeros(0, np.int32)]), minlength=len(words))
+        number = block.column("block")[0].as_py()
+        rows = [(i, number, b" ".join([words[j] for j in own]), counts[own].tobytes()) for i, own in _by_range(words, ranges).items()]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 4, _TYPES, strict=True)], _NAMES)
 
     def merge(asked: pa.Table) -> pa.Table:
@@ -139,7 +164,8 @@ def score_documents(
         words = merged.column("words")[0].as_py().split(b" ")
         counts = np.frombuffer(merged.column("counts")[0].as_buffer(), np.int64)
         is_line = np.fromiter((word[:1] == LINE for word in words), bool, len(words))
-        spelled = np.fromiter((0.0 if line else lattice.log_probability(word) for line, word in zip(is_line, words, strict=True)), np.float64, len(words))
+        spelled = np.zeros(len(words))
+        spelled[~is_line] = lattice.log_probabilities(list(compress(words, ~is_line)))
         # log10 of (c - d) / N + d V / N * P(pieces), the first part only for known words
         backoff = spelled + math.log(max(1, types) * DISCOUNT / max(1, tokens)) if types else spelled
         with np.errstate(divide="ignore"):
@@ -157,29 +183,25 @@ def score_documents(
         )
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-        by_range, place, counts, scores = _distinct(block, ranges), {}, [], []
+        words, numbered = _numbered(block)
+        is_line = np.fromiter((word[:1] == LINE for word in words), bool, len(words))
+        by_range, counts, scores = _by_range(words, ranges), np.zeros(len(words), np.int64), np.zeros(len(words))
         for i, own_counts, own_scores in zip(*(answered.column(c) for c in ("range", "counts", "scores")), strict=True):
-            words = by_range.pop(i.as_py())[0]
-            place.update(zip(words, range(len(place), len(place) + len(words)), strict=True))
-            counts.append(np.frombuffer(own_counts.as_buffer(), np.int64))
-            scores.append(np.frombuffer(own_scores.as_buffer(), np.float32))
-        # The end of a text is the last entry.
-        counts = np.concatenate([*counts, [texts]])
-        scores = np.concatenate([*scores, [math.log10(max(texts, 0.5) / max(1, tokens))]])
+            own = by_range[i.as_py()]
+            counts[own] = np.frombuffer(own_counts.as_buffer(), np.int64)
+            scores[own] = np.frombuffer(own_scores.as_buffer(), np.float32)
         bases = np.log10((counts + 1) / (tokens + types + 1))
+        end_base = math.log10((texts + 1) / (tokens + types + 1))
+        end_score = math.log10(max(texts, 0.5) / max(1, tokens))
         rows = []
-        for text in block.column("text"):
-            own, whole, starts = [], [], []
-            for words, key in _lines(text.as_py()):
-                starts.append(len(own))
-                whole.append(place[key])
-                own += map(place.__getitem__, words)
-            own = np.array([*own, len(counts) - 1])
-            score = scores[-1].astype(float)
-            if starts:
-                apart = np.add.reduceat(scores[own[:-1]].astype(float), starts) + afresh
-                score += (np.logaddexp(apart * math.log(10), scores[whole] * math.log(10)) / math.log(10)).sum()
-            rows.append((len(own), int((counts[own] > 0).sum()), tokens, float(bases[own].sum()), float(score)))
+        for both in numbered:
+            heads = np.flatnonzero(is_line[both])  # a line's key comes before its words
+            own, score = both[~is_line[both]], end_score
+            if len(heads):
+                apart = np.add.reduceat(scores[own], heads - np.arange(len(heads))) + afresh
+                score += (np.logaddexp(apart * math.log(10), scores[both[heads]] * math.log(10)) / math.log(10)).sum()
+            known = np.count_nonzero(counts[own]) + (texts > 0)
+            rows.append((len(own) + 1, known, tokens, float(bases[own].sum() + end_base), float(score)))
         columns = zip(*rows, strict=True)
         return pa.table(
             [block.column("doc_id"), *(pa.array(c) for c in columns)],
@@ -197,41 +219,43 @@ _NAMES = ["range", "block", "words", "counts"]
 _TYPES = [pa.int32(), pa.int32(), pa.binary(), pa.binary()]
 
 
-def _lines(text: bytes | None) -> Iterator[tuple[list[bytes], bytes]]:
-    """The words of each line that has any, and a key that stands for the whole line."""
-    for line in (text or b"").lower().split(b"\n"):
-        if words := line.split():
-            yield words, LINE + hashlib.blake2b(b" ".join(words), digest_size=12).hexdigest().encode()
+def _numbered(block: pa.Table) -> tuple[list[bytes], list[np.ndarray]]:
+    """The block's distinct words and keys of lines, and each text as their numbers.
 
-
-def _distinct(block: pa.Table, ranges: int) -> dict[int, tuple[list[bytes], list[int]]]:
-    """By range: the block's distinct words and lines' keys, in order, and their counts in the texts to learn from."""
-    learned = block.column("learned").to_pylist()
-    texts = lambda keep: (_lines(text.as_py()) for text in compress(block.column("text"), keep))
-    words = lambda keep: chain.from_iterable((*words, key) for words, key in chain.from_iterable(texts(keep)))
-    counts = Counter(words(learned))
-    counts.update(dict.fromkeys(set(words([not x for x in learned])).difference(counts), 0))
-    by_range: dict[int, tuple[list[bytes], list[int]]] = {}
-    for word in sorted(counts):
-        own = by_range.setdefault(zlib.crc32(word) % ranges, ([], []))
-        own[0].append(word)
-        own[1].append(counts[word])
-    return by_range
+    A key stands for a whole line that has words, and comes before them.
+    """
+    number: defaultdict[bytes, int] = defaultdict()
+    number.default_factory = number.__len__
+    texts = []
+    for text in block.column("text"):
+        tokens: list[bytes] = []
+        for line in (text.as_py() or b"").lower().split(b"\n"):
+            if words := line.split():
+                tokens.append(LINE + xxhash.xxh3_128_hexdigest(b" ".join(words)).encode())
+                tokens += words
+        texts.append(np.fromiter(map(number.__getitem__, tokens), np.int32, len(tokens)))
+    return list(number), texts
+
+
+def _by_range(words: list[bytes], ranges: int) -> dict[int, list[int]]:
+    """The places of ``words`` by range of their hashes, in an order that only the words decide."""
+    places: defaultdict[int, list[int]] = defaultdict(list)
+    for i in sorted(range(len(words)), key=words.__getitem__):
+        places[zlib.crc32(words[i]) % ranges].append(i)
+    return places
 
 
 def _adapt(merged: DataFrame, lattice: Lattice) -> Lattice:
     """One round of expectation and maximisation over every distinct word to learn from."""
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[bytes, float] = {}
-        words = 0
+        counts: Counter[bytes] = Counter()
         for batch in batches:
             for own, times in zip(batch.column(0), batch.column(1), strict=True):
-                for word in compress(own.as_py().split(b" "), np.frombuffer(times.as_buffer(), np.int64)):
-                    if word[:1] != LINE:
-                        lattice.expect(word, counts)
-                        words += 1
-        counts[b""] = float(words)
+                learned = compress(own.as_py().split(b" "), np.frombuffer(times.as_buffer(), np.int64))
+                words = [word for word in learned if word[:1] != LINE]
+                counts.update(lattice.expect_all(words))
+                counts[b""] += len(words)
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.float64())], ["piece", "expected"])
 
     # The result has a row for each piece at most, whatever the size of the corpus.
