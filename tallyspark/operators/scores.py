@@ -22,12 +22,12 @@ def key_scores(events: DataFrame, field: str) -> DataFrame:
 
 
 def checked_sum(column: str = "score") -> Column:
-    """Sum of a bigint column that fails, rather than wraps, when it leaves the 64-bit range.
+    """Sum of a column of bigints, or of their exact sums, that fails, rather than wraps, when it leaves the 64-bit range.
 
     The sum is kept as a decimal and checked once at the end, so only the total itself can
     overflow, never a partial sum on the way: the result doesn't depend on the order of rows.
     """
-    total = F.sum(F.col(column).cast("decimal(20,0)"))
+    total = F.sum(F.col(column).cast("decimal(28,0)"))
     fits = total.between(F.lit(-(2**63)).cast("decimal(20,0)"), F.lit(2**63 - 1).cast("decimal(20,0)"))
     return F.when(~fits, F.raise_error(F.lit(f"ARITHMETIC_OVERFLOW: sum of {column} exceeds 64 bits"))).otherwise(
         total.cast("long")

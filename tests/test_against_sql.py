@@ -2,7 +2,9 @@
 
 import pytest
 
-from tallyspark.plans import relay_log, relay_log_sql, score_log, score_log_sql, typed_events, typed_events_sql
+from tallyspark.plans import (
+    players, players_sql, relay_log, relay_log_sql, score_log, score_log_sql, typed_events, typed_events_sql,
+)
 
 from tests.conftest import assert_same_rows, duck
 
@@ -50,6 +52,9 @@ CASES = [
     (relay_log.user_score_pipe, relay_log_sql.RELAY_USER_TOTALS_SQL),
     (relay_log.hourly_team_score_pipe, relay_log_sql.RELAY_TEAM_MINUTE_TOTALS_SQL),
     (relay_log.export_lines, relay_log_sql.RELAY_LINES_SQL),
+    (players.user_sessions, players_sql.USER_SESSIONS_SQL),
+    (players.team_score_without_suspects, players_sql.TEAM_TOTALS_WITHOUT_SUSPECTS_SQL),
+    (players.all_feeds_user_score, players_sql.ALL_FEEDS_USER_TOTALS_SQL),
 ]
 
 
