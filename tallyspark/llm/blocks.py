@@ -15,6 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+NO_CHECKS = np.zeros(0, np.uint32)
+
 
 def in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     """(block, doc_id, text as bytes), and the number of blocks, of about ``block_bytes`` of text.
@@ -50,10 +52,13 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).reshape(-1), dtype=np.uint64)
 
 
-def offers(block: int, numbers: np.ndarray, ranges: int) -> pa.Table:
-    """One row for each range that ``numbers``, ascending and distinct, have something in."""
+def offers(block: int, numbers: np.ndarray, ranges: int, checks: np.ndarray = NO_CHECKS) -> pa.Table:
+    """One row for each range that ``numbers``, ascending and distinct, have something in.
+
+    ``checks``, a 32-bit number for each, go along for :func:`answer_confirmed`.
+    """
     parts = np.searchsorted(numbers, range_starts(ranges))
-    rows = [(i, pack(numbers[a:b])) for i, (a, b) in enumerate(zip(parts, [*parts[1:], len(numbers)], strict=True)) if b > a]
+    rows = [(i, pack(numbers[a:b]) + checks[a:b].tobytes()) for i, (a, b) in enumerate(zip(parts, [*parts[1:], len(numbers)], strict=True)) if b > a]
     return pa.table(
         [pa.array([i for i, _ in rows], pa.int32()), pa.array([block] * len(rows), pa.int32()), pa.array([p for _, p in rows], pa.binary())],
         ["range", "block", "numbers"],
@@ -74,13 +79,26 @@ def answer_shared(offered: pa.Table) -> pa.Table:
     return _answer(offered, lambda first, count: count > 1)
 
 
-def _answer(offered: pa.Table, rule) -> pa.Table:
+def answer_confirmed(offered: pa.Table) -> pa.Table:
+    """As :func:`answer_earlier`, for offers with checks: these must be equal as well."""
+    return _answer(offered, lambda first, count: ~first, checked=True)
+
+
+def _answer(offered: pa.Table, rule, checked: bool = False) -> pa.Table:
     offered = offered.sort_by("block")
-    lists = [unpack(x.as_py()) for x in offered.column("numbers")]
+    packed = [x.as_py() for x in offered.column("numbers")]
+    sizes = [len(x) // 12 * 8 if checked else len(x) for x in packed]
+    lists = [unpack(x[:size]) for x, size in zip(packed, sizes, strict=True)]
     numbers = np.concatenate(lists)
-    order = np.argsort(numbers, kind="stable")
+    if checked:
+        checks = np.concatenate([np.frombuffer(x[size:], np.uint32) for x, size in zip(packed, sizes, strict=True)])
+        order = np.lexsort((checks, numbers))
+    else:
+        order = np.argsort(numbers, kind="stable")
     ordered = numbers[order]
     first = np.append(True, ordered[1:] != ordered[:-1])
+    if checked:
+        first[1:] |= checks[order][1:] != checks[order][:-1]
     starts = np.flatnonzero(first)
     sizes = np.diff(np.append(starts, len(ordered)))
     yes = np.empty(len(numbers), bool)

@@ -1,13 +1,13 @@
-"""Remove passages that repeat earlier text, by parsing documents relative to a reference.
+"""Remove passages that repeat earlier text, by looking up every run of words.
 
-The reference is the corpus itself, in blocks of documents. Each block is indexed by fingerprints
-of all its runs of ``length`` words, and every document is factored against all blocks before its
-own and against what precedes it in its own block: as long as the next run of words occurs in the
-reference, the factor goes on, so a factor is as long as its matches reach. Factors of fewer words
-than ``length`` are literal text. Where two factors meet or overlap, the runs across the border
-have been looked up like all others, so nothing is lost at their ends.
+The corpus is cut into blocks of documents. The fingerprints of all runs of ``length`` words are
+looked up in all blocks before their own and in what precedes them in their own block. This takes
+the place of a relative Lempel-Ziv parse: no longest matches are searched and no sources are kept,
+and ``factors`` are the stretches of words that the repeated runs cover. As every run is looked
+up, also those across the border of two matches, no repeat is lost.
 
-Fingerprints have 64 bits: among n runs, about n^2 / 2^65 pairs match by chance.
+Fingerprints have 64 bits. Runs that share one count as equal only if 32 bits of a second,
+independent hash agree too: among n runs, about n^2 / 2^97 pairs match by chance.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from . import blocks
-from .wordhash import text_slices, windows, word_hashes
+from .wordhash import OTHER_VALUES, text_slices, windows, word_hashes
 
 BLOCK_BYTES = 1 << 24
 
@@ -40,10 +42,19 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20, block_bytes: int
     def index(block: pa.Table) -> pa.Table:
         return blocks.offers(block.column("block")[0].as_py(), _runs(blocks.in_order(block), length)[0], ranges)
 
-    def parse(block: pa.Table, answered: pa.Table) -> pa.Table:
+    def confirm(block: pa.Table, shared: pa.Table) -> pa.Table:
+        distinct, checks, *_ = _runs(blocks.in_order(block), length)
+        found = blocks.answers(distinct, shared, ranges)
+        return blocks.offers(block.column("block")[0].as_py(), distinct[found], ranges, checks[found])
+
+    def remove(block: pa.Table, answered: pa.Table) -> pa.Table:
         ordered = blocks.in_order(block)
-        distinct, of_run, later, bounds = _runs(ordered, length)
-        repeated = later | np.append(blocks.answers(distinct, answered, ranges), False)[of_run]
+        distinct, _, of_run, later, bounds = _runs(ordered, length)
+        confirmed = answered.column("confirmed")
+        found = np.flatnonzero(blocks.answers(distinct, answered.filter(pc.invert(confirmed)), ranges))
+        earlier = np.zeros(len(distinct) + 1, bool)
+        earlier[found] = blocks.answers(distinct[found], answered.filter(confirmed), ranges)
+        repeated = later | earlier[of_run]
         # A word goes if one of the ``length`` runs that hold it is a repeat.
         change = np.zeros(bounds[-1] + length + 1, np.int32)
         starts = np.flatnonzero(repeated)
@@ -52,36 +63,45 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20, block_bytes: int
         gone = np.cumsum(change)[: bounds[-1]] > 0
         return _documents(ordered, gone, bounds)
 
-    # Both uses of the grouped documents share one shuffle of the texts.
+    # All uses of the grouped documents share one shuffle of the texts.
     offered = placed.groupBy("block").applyInArrow(index, blocks.OFFERS)
-    answered = offered.groupBy("range").applyInArrow(blocks.answer_earlier, blocks.ANSWERS)
+    shared = offered.groupBy("range").applyInArrow(blocks.answer_shared, blocks.ANSWERS)
+    checked = placed.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(confirm, blocks.OFFERS)
+    earlier = checked.groupBy("range").applyInArrow(blocks.answer_confirmed, blocks.ANSWERS)
+    answered = shared.withColumn("confirmed", F.lit(False)).unionByName(earlier.withColumn("confirmed", F.lit(True)))
     return placed.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(
-        parse, "doc_id long, n_words long, n_removed long, factors array<struct<start:int,length:int>>, kept_text string"
+        remove, "doc_id long, n_words long, n_removed long, factors array<struct<start:int,length:int>>, kept_text string"
     )
 
 
-def _runs(ordered: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The block's distinct runs, ascending; for each run in text order, its place among them (the
+def _runs(ordered: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The block's distinct runs, ascending, and their second hashes; for each run in text order, its place among them (the
     place after the last for runs that would cross documents) and whether it came up before in the
     block; and where each document's words begin."""
-    found, bounds = [], [0]
+    found, others, bounds = [], [], [0]
     for column in ordered.column("text").chunks:
         for _, raw, offsets in text_slices(column):
             words, own = word_hashes(raw, offsets)
+            others.append(word_hashes(raw, offsets, byte_values=OTHER_VALUES)[0])
             bounds += (own[1:] + bounds[-1]).tolist()
             found.append(words)
     bounds = np.array(bounds)
     words = np.concatenate([*found, np.zeros(0, np.uint64)])
     runs = windows(words, length)
+    checks = (windows(np.concatenate([*others, np.zeros(0, np.uint64)]), length) >> np.uint64(32)).astype(np.uint32)
     ends = np.repeat(bounds[1:], np.diff(bounds))[: len(runs)]
     whole = np.flatnonzero(np.arange(len(runs)) + length <= ends)
     order = whole[np.argsort(runs[whole], kind="stable")]
     first = np.append(True, runs[order][1:] != runs[order][:-1])[: len(order)]
+    unlike = np.append(True, checks[order][1:] != checks[order][:-1])[: len(order)]
+    if (unlike & ~first).any():  # different runs with one fingerprint
+        order = whole[np.lexsort((checks[whole], runs[whole]))]
+        first = np.append(True, (runs[order][1:] != runs[order][:-1]) | (checks[order][1:] != checks[order][:-1]))
     distinct = runs[order[first]]
     of_run, later = np.full(len(runs), len(distinct)), np.zeros(len(runs), bool)
     of_run[order] = np.cumsum(first) - 1
     later[order] = ~first
-    return distinct, of_run, later, bounds
+    return distinct, checks[order[first]], of_run, later, bounds
 
 
 def _documents(ordered: pa.Table, gone: np.ndarray, bounds: np.ndarray) -> pa.Table:

@@ -15,6 +15,7 @@ SLICE_BYTES = 1 << 21
 
 _random = np.random.default_rng(20_240_229)
 BYTE_VALUES = _random.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+OTHER_VALUES = _random.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)  # for a second hash
 STEP = np.uint64(0x9E3779B97F4A7C15)
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -48,7 +49,9 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         start = stop
 
 
-def word_hashes(raw: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    raw: np.ndarray, offsets: np.ndarray, lower: bool = False, byte_values: np.ndarray = BYTE_VALUES
+) -> tuple[np.ndarray, np.ndarray]:
     """The words' hashes in order, and where each text's words begin among them (texts + 1)."""
     solid = ~IS_SPACE[raw]
     first = solid.copy()
@@ -63,7 +66,7 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tu
     heads = np.flatnonzero(first[places])
     sizes = np.diff(np.append(heads, len(places)))
     inside = np.arange(len(places)) - np.repeat(heads, sizes)
-    values = BYTE_VALUES[LOWERED[raw[places]] if lower else raw[places]] * powers(int(sizes.max()))[inside]
+    values = byte_values[LOWERED[raw[places]] if lower else raw[places]] * powers(int(sizes.max()))[inside]
     return mix(np.add.reduceat(values, heads) ^ sizes.astype(np.uint64)), bounds
 
 

@@ -7,11 +7,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.llm import (
-    exact_dedup, lm_score, mixing, near_dedup, nearest, passage_dedup, pieces, quality, sharding, substring_dedup,
+    blocks, exact_dedup, lm_score, mixing, near_dedup, nearest, passage_dedup, pieces, quality, sharding, substring_dedup,
     vocabulary,
 )
 
@@ -120,6 +121,18 @@ def test_repeated_passages(spark, docs):
         assert (got[i * 3][0], got[i * 3][1], got[i * 3][3]) == (len(words), sum(gone), kept)
 
 
+def test_runs_with_one_fingerprint_are_told_apart(monkeypatch):
+    real, bits = passage_dedup.windows, iter([1, 2**64 - 1])
+    monkeypatch.setattr(passage_dedup, "windows", lambda words, n: real(words, n) & np.uint64(next(bits)))
+    table = pa.table({"text": pa.array([b"a b c d e f g a b c"], pa.binary())})
+    later = passage_dedup._runs(table, 3)[-2]
+    assert np.flatnonzero(later).tolist() == [7]
+    numbers, checks = np.array([5, 9], np.uint64), np.array([1, 2], np.uint32)
+    offered = pa.concat_tables([blocks.offers(0, numbers, 1, checks), blocks.offers(1, numbers, 1, checks[[0, 0]])])
+    answered = blocks.answer_confirmed(offered).slice(1)
+    assert blocks.answers(numbers, answered, 1).tolist() == [True, False]
+
+
 def test_repeated_strings(spark, docs):
     got = _by_id(substring_dedup.remove_repeated_strings(docs, block_bytes=4000))
     seen = set()
