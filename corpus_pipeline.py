@@ -37,9 +37,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take each document as often as its source's target asks for: not at all, once or twice."""
-    repeats = mixing.mix_sources(docs).select("doc_id", "repeats").distinct()
-    taken = docs.join(repeats, "doc_id").where("repeats > 0")
+    """Take each document as often as its source's target asks for: not at all, once or twice.
+
+    Of each source, all documents without an id are taken equally often.
+    """
+    repeats = mixing.source_repeats(docs).toDF("of_id", "of", "repeats")
+    same = F.col("doc_id").eqNullSafe(F.col("of_id")) & F.col("source").eqNullSafe(F.col("of"))
+    taken = docs.join(repeats, same).where("repeats > 0")
     return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "repeats"))).select(*docs.columns)
 
 

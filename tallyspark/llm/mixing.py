@@ -56,6 +56,15 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: Sequence[float] =
     most ``cap`` times. Words are runs free of ASCII white space; a null text has none. Repeated
     rows are taken alike. Columns: doc_id, size, source_size, target, taken, repeats.
     """
+    return _mixed(docs, share, weights, cap).drop("source")
+
+
+def source_repeats(docs: DataFrame, share: float = 1.5, weights: Sequence[float] = (5, 2, 1), cap: int = 2) -> DataFrame:
+    """One row for each doc_id and source, null or not, with the ``repeats`` of :func:`mix_sources`."""
+    return _mixed(docs, share, weights, cap).select("doc_id", "source", "repeats").distinct()
+
+
+def _mixed(docs: DataFrame, share: float, weights: Sequence[float], cap: int) -> DataFrame:
     rows = stored(
         docs.select(
             "doc_id",
@@ -78,7 +87,7 @@ def mix_sources(docs: DataFrame, share: float = 1.5, weights: Sequence[float] =
         plan = stored(_refine(rows, plan, LEVEL_BITS * (LEVELS - 1 - level), level == LEVELS - 1), "mix-thresholds")
     repeats = F.col("rounds") + (F.col("draw") < F.col("below")).cast("long")
     return _of_source(rows, plan).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * repeats).alias("taken"), repeats.alias("repeats")
+        "doc_id", "source", "size", "source_size", "target", (F.col("size") * repeats).alias("taken"), repeats.alias("repeats")
     )
 
 

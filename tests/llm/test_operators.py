@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyspark.llm import (
     blocks, exact_dedup, lm_score, mixing, near_dedup, nearest, passage_dedup, pieces, quality, sharding, substring_dedup,
     vocabulary,
@@ -83,6 +84,16 @@ def test_mix_meets_its_targets(spark):
     assert got.where("taken > 2 * size").count() == 0
 
 
+def test_mix_keeps_documents_without_id(spark):
+    # Two sources that are taken whole at least once: one with ids, one partly without.
+    rows = [(i, f"a{i} b", "x") for i in range(40)] + [(None if i % 2 else 100 + i, f"c{i} d", "y") for i in range(20)]
+    docs = spark.createDataFrame([*rows, (None, "e f", "x")], "doc_id long, text string, source string")
+    want = {(r.doc_id, r.source): r.repeats for r in mixing.source_repeats(docs).collect()}
+    got = Counter(map(tuple, corpus_pipeline.mix_to_weights(spark, docs, "").collect()))
+    assert got == Counter({tuple(r): want[r.doc_id, r.source] for r in docs.collect() if want[r.doc_id, r.source]})
+    assert any(doc_id is None for doc_id, *_ in got)
+
+
 def test_near_duplicates(spark, docs):
     sets = {}
     for i, text in enumerate(_texts()):
