@@ -2,9 +2,10 @@
 
 The best segmentation of a text is a max-plus recursion. A chunk of text acts on it as a matrix:
 entry (a, b) is the best score of the chunk's pieces if the piece before reaches a characters into
-the chunk, and the chunk's last piece reaches b characters into the next. Matrices multiply
-associatively, so all chunks compute theirs at once; small products then give the best state at
-each boundary, and each chunk finds its own pieces, knowing its two states.
+the chunk, and the chunk's last piece reaches b characters into the next. All chunks compute their
+matrices at once. One task for each text then carries the best scores through its matrices in
+order, which gives the state at each boundary, and each chunk finds its own pieces, knowing its two
+states.
 
 Within a chunk most of the work is shared: no piece continues past the start of a run of spaces or
 over a line feed, so the text between is segmented once and remembered.
