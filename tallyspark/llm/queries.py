@@ -22,6 +22,7 @@ from . import (
     quality,
     sharding,
     substring_dedup,
+    toxicity,
     vocabulary,
 )
 
@@ -96,3 +97,12 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     known = vocabulary.read_pieces()
     encoded = pieces.encode_documents(read_table(spark, folder, "documents"), known)
     return pieces.decode_documents(encoded, known).select("doc_id", F.size("ids").alias("n_pieces"), "ids", "text")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for toxicity and name the offending sentences; one id in five is held out."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity.train_toxicity(docs, read_table(spark, folder, "labels"), _id_remainder(5) != 0)
+    return toxicity.toxicity_scores(docs, model).select(
+        "doc_id", (_id_remainder(5) == 0).alias("held_out"), "score", "predicted", "offending"
+    )
