@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyspark.sources import read_table
 
 from . import (
+    alignment,
     exact_dedup,
     lm_score,
     mixing,
@@ -106,3 +107,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.toxicity_scores(docs, model).select(
         "doc_id", (_id_remainder(5) == 0).alias("held_out"), "score", "predicted", "offending"
     )
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how its byte-level tokens and its pieces overlap, and how common that is."""
+    return alignment.align_documents(read_table(spark, folder, "documents"), alignment.read_vocabularies())
