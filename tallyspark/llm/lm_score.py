@@ -4,7 +4,9 @@ A text's probability sums over all ways to read it: each line as one that the co
 word by word; each word as one known from the corpus, or as any sequence of pieces of an existing
 vocabulary. The sum over a word's lattice of segmentations is a forward recursion in log space. The
 vocabulary's own scores weigh the pieces at first; one or more rounds over all distinct words of
-the corpus then adapt the weights to it.
+the corpus then adapt the weights to it. Words, line ends and the text's end all have a share, so that
+the probabilities of all texts add up to one; texts that differ only in capitals, in blank lines or in
+the white space within lines count as one text.
 
 Distinct words travel, not occurrences: each block of documents asks for its words once, in rows
 by range of the words' hashes, and gets counts and probabilities back in the same order.
@@ -154,7 +156,9 @@ def score_documents(
     texts = docs.where(learn).count()
     totals = merged.agg(F.sum("tokens"), F.sum("types"), F.sum("lines"), F.sum("repeated")).first()
     tokens, types = (totals[0] or 0) + texts, (totals[1] or 0) + (texts > 0)
-    lines = totals[2] or 1
+    words_learned, distinct, lines = tokens - texts, types - (texts > 0), totals[2] or 1
+    line_end = (lines + 0.5) / (max(words_learned, lines) + 1)  # after each word
+    text_end = (texts + 0.5) / (texts + lines + 1)  # before each line, and after the last
     afresh = math.log10(max(1e-3, 1 - (totals[3] or 0) / lines))  # a line is read word by word
     lattice = Lattice.of_vocabulary(vocabulary)
     for _ in range(rounds):
@@ -166,10 +170,10 @@ def score_documents(
         is_line = np.fromiter((word[:1] == LINE for word in words), bool, len(words))
         spelled = np.zeros(len(words))
         spelled[~is_line] = lattice.log_probabilities(list(compress(words, ~is_line)))
-        # log10 of (c - d) / N + d V / N * P(pieces), the first part only for known words
-        backoff = spelled + math.log(max(1, types) * DISCOUNT / max(1, tokens)) if types else spelled
+        # log10 of (c - d) / N + d V / N * P(pieces) over the N words, the first part only for known ones
+        backoff = spelled + math.log(distinct * DISCOUNT / words_learned) if distinct else spelled
         with np.errstate(divide="ignore"):
-            whole = np.log(np.maximum(0, counts - DISCOUNT) / max(1, tokens))
+            whole = np.log(np.maximum(0, counts - DISCOUNT) / max(1, words_learned))
             repeated = np.log(np.where(counts > 1, counts, 0) / lines)
         scores = (np.where(is_line, repeated, np.logaddexp(whole, backoff)) / math.log(10)).astype(np.float32)
         place = dict(zip(words, range(len(words)), strict=True))
@@ -192,13 +196,14 @@ def score_documents(
             scores[own] = np.frombuffer(own_scores.as_buffer(), np.float32)
         bases = np.log10((counts + 1) / (tokens + types + 1))
         end_base = math.log10((texts + 1) / (tokens + types + 1))
-        end_score = math.log10(max(texts, 0.5) / max(1, tokens))
         rows = []
         for both in numbered:
             heads = np.flatnonzero(is_line[both])  # a line's key comes before its words
-            own, score = both[~is_line[both]], end_score
+            own, score = both[~is_line[both]], math.log10(text_end) + len(heads) * math.log10(1 - text_end)
             if len(heads):
-                apart = np.add.reduceat(scores[own], heads - np.arange(len(heads))) + afresh
+                starts = heads - np.arange(len(heads))
+                going_on = np.diff(np.append(starts, len(own))) - 1
+                apart = np.add.reduceat(scores[own], starts) + going_on * math.log10(1 - line_end) + math.log10(line_end) + afresh
                 score += (np.logaddexp(apart * math.log(10), scores[both[heads]] * math.log(10)) / math.log(10)).sum()
             known = np.count_nonzero(counts[own]) + (texts > 0)
             rows.append((len(own) + 1, known, tokens, float(bases[own].sum() + end_base), float(score)))
