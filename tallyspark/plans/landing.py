@@ -89,8 +89,7 @@ def land_lines(
         # As many days as the log spans, however many its lines; lines without a day are one more.
         covered = list(days) if days else [r.dt for r in lines.select(*day).distinct().collect()]
         of_run = F.coalesce("dt", F.lit("")).isin([d or "" for d in covered])
-    _clear(landed, f"{root}/landed", ["kind", *parts], of_run)
-    write_table(landed, f"{root}/landed", ["kind", *parts])
+    replace_partitions(landed, f"{root}/landed", ["kind", *parts], of_run)
     table = spark.read.schema(landed.schema).parquet(f"{root}/landed")
     written = table.where(of_run)
     counters = written.groupBy(*parts).agg(
@@ -100,8 +99,9 @@ def land_lines(
         F.coalesce(F.sum("errors"), F.lit(0)).cast("long").alias("parse_errors"),
     )
     if by_day:
-        _clear(counters, f"{root}/counters", parts, of_run)
-    write_table(counters, f"{root}/counters", parts)
+        replace_partitions(counters, f"{root}/counters", parts, of_run)
+    else:
+        write_table(counters, f"{root}/counters")
     totals = counters.agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ["input_lines", "valid_lines", "rejected_lines", "parse_errors"]]
     ).first()
@@ -115,20 +115,31 @@ def land_lines(
     )
 
 
-def _clear(new: DataFrame, path: str, parts: Sequence[str], of_run: Column) -> None:
-    """Replace what earlier runs landed for the run's days by empty partitions.
+def replace_partitions(df: DataFrame, path: str, parts: Sequence[str], covered: Column | None = None) -> None:
+    """Write ``df`` in place of what a partitioned table holds for the run, by default all of it.
 
-    Writing new rows replaces only the partitions that they fall in; a day that no longer has any
-    rejects, say, would otherwise keep its old ones.
+    ``covered`` is a condition on the partition columns. Partitions that ``df`` has rows for are
+    replaced as they are written; only then are those emptied that it left without rows, so a run
+    that breaks off never leaves a gap where there were rows before.
     """
+    covered = F.lit(True) if covered is None else covered
+    before = _partition_files(df, path, parts, covered)
+    write_table(df, path, parts)
+    after = _partition_files(df, path, parts, covered) if before else {}
+    for values, files in before.items():
+        if after.get(values) == files:  # written by an earlier run
+            folder = "/".join(f"{name}={value or '__HIVE_DEFAULT_PARTITION__'}" for name, value in zip(parts, values, strict=True))
+            df.drop(*parts).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def _partition_files(like: DataFrame, path: str, parts: Sequence[str], covered: Column) -> dict[tuple, str]:
+    """Each partition with rows and the name of one of its files, which is new for each write."""
     try:
-        old = new.sparkSession.read.schema(new.schema).parquet(path)
-    except AnalysisException:  # the first run
-        return
-    empty = new.drop(*parts).limit(0)
-    for row in old.where(of_run).select(*parts).distinct().collect():
-        folder = "/".join(f"{name}={row[name] or '__HIVE_DEFAULT_PARTITION__'}" for name in parts)
-        empty.write.mode("overwrite").parquet(f"{path}/{folder}")
+        table = like.sparkSession.read.schema(like.schema).parquet(path)
+    except AnalysisException:  # nothing was written yet
+        return {}
+    named = table.where(covered).groupBy(*parts).agg(F.min("_metadata.file_name"))
+    return {tuple(row[:-1]): row[-1] for row in named.collect()}
 
 
 def day_start_ms(day: str) -> int:
@@ -147,7 +158,7 @@ def nightly_score_batch(score_log: DataFrame, day: str, root: str) -> DataFrame:
     """
     spark = score_log.sparkSession
     provenance = [c for c in PROVENANCE if c in score_log.columns]  # text files have no line_no
-    landed = land_lines(read_log_days(score_log, [day]), root, provenance, by_day=True, days=[day])
+    landed = land_lines(read_log_days(score_log, [day], nested="line_no" not in score_log.columns), root, provenance, by_day=True, days=[day])
     events = landed.events.where(F.col("dt") == day).select(*EVENT_COLUMNS)
     user_report = f"{root}/reports/user_score/dt={day}"
     team_report = f"{root}/reports/hourly_team_score/dt={day}"
@@ -179,7 +190,7 @@ def daily_team_score(score_log: DataFrame, day: str, table: str, duration: str =
     spark = score_log.sparkSession
     start = day_start_ms(day)
     next_day = (_dt.date.fromisoformat(day) + _dt.timedelta(days=1)).isoformat()
-    lines = read_log_days(score_log, [day, next_day])
+    lines = read_log_days(score_log, [day, next_day], nested="line_no" not in score_log.columns)
     totals = team_window_totals(lines, duration, start_ms=start - 1, stop_ms=start + _DAY_MS)
     # The day's folder is written as a whole, so a rerun without events leaves it empty.
     totals = totals.select(*TEAM_WINDOW_COLUMNS)

@@ -15,6 +15,7 @@ from tallyspark.operators import parse as P
 from tallyspark.operators import quality as Q
 from tallyspark.operators.reports import format_team_scores, format_user_scores, head, top_k, trace_stage
 from tallyspark.operators.scores import sum_scores, windowed_sum_scores
+from tallyspark.operators.recovery import recovered_lines
 from tallyspark.operators.timing import filter_after, fixed_windows, with_event_time
 from tallyspark.plans import jobs, landing
 from tallyspark.session import ensure_checkpoint_dir, job_dir, run_dir
@@ -97,6 +98,15 @@ def ingest_score_log(spark: SparkSession, root: str) -> DataFrame:
     return landed.events.select(*landing.PROVENANCE, *P.EVENT_COLUMNS)
 
 
+def recover_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Events of lines with a wrong field count that can still be read; the others stay in quarantine."""
+    out = job_dir(spark, "recover_rejected_lines", root)
+    judged = recovered_lines(score_log(spark, root))
+    landing.replace_partitions(judged, out, ["kind"])
+    events = spark.read.schema(judged.schema).parquet(out).where(F.col("kind") == landing.EVENT)
+    return events.select("log_file", "line_no", *P.EVENT_COLUMNS)
+
+
 def nightly_score_batch(spark: SparkSession, root: str) -> DataFrame:
     """The nightly batch over the files received on the analysed day; returns its summary row."""
     return landing.nightly_score_batch(score_log(spark, root), ANALYSED_DAY, job_dir(spark, "nightly_score_batch", root))
@@ -160,8 +170,7 @@ def daily_user_score(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_team_score(spark: SparkSession, root: str) -> DataFrame:
     """Hourly team totals of the analysed event day from its files and the next day's."""
-    table = f"{run_dir(spark, 'daily_team_score')}/daily_team_score"
-    return landing.daily_team_score(score_log(spark, root), ANALYSED_DAY, table)
+    return landing.daily_team_score(score_log(spark, root), ANALYSED_DAY, job_dir(spark, "daily_team_score", root))
 
 
 def trace_stage_parsed(spark: SparkSession, root: str) -> DataFrame:

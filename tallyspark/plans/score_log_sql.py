@@ -218,3 +218,16 @@ SELECT log_file, CAST(count(*) AS BIGINT) AS lines,
        CAST(count(*) - count(DISTINCT line_no) AS BIGINT) AS repeated_rows,
        CAST(count(DISTINCT line_no) - count(DISTINCT line) AS BIGINT) AS resent_lines
 FROM checked WHERE errors = 0 GROUP BY log_file"""
+
+RECOVERED_LINES_SQL = f"""WITH {parsed_lines_sql("score_lines")}, again AS (
+  SELECT log_file, line_no, received_at, CASE WHEN len(tokens) > 5 THEN tokens
+         WHEN len(tokens) = 1 AND len(string_split(line, ';')) >= 5 THEN string_split(line, ';') END AS parts
+  FROM checked WHERE bad_fields
+), typed_again AS (
+  SELECT log_file, line_no, received_at, trim(parts[1], '{_WS}') AS user_name, trim(parts[2], '{_WS}') AS team_name,
+         trim(parts[3], '{_WS}') AS score_text, trim(parts[4], '{_WS}') AS ts_text FROM again WHERE parts IS NOT NULL
+)
+SELECT log_file, line_no, user_name, team_name, try_cast(score_text AS BIGINT) AS score, try_cast(ts_text AS BIGINT) AS timestamp_ms
+FROM typed_again
+WHERE regexp_full_match(score_text, '[+-]?[0-9]+') AND regexp_full_match(ts_text, '[+-]?[0-9]+') AND try_cast(score_text AS BIGINT) IS NOT NULL
+  AND abs(try_cast(ts_text AS BIGINT)::HUGEINT - epoch_us(received_at) // 1000) <= 172800000"""

@@ -65,18 +65,21 @@ def log_day(log_file: Column) -> Column:
     return F.when((at > 0) & (shape == F.lit("dddd-dd-dd")), day)
 
 
-def read_log_days(score_log: DataFrame, days: Sequence[str], root: str = "scores") -> DataFrame:
+def read_log_days(score_log: DataFrame, days: Sequence[str], root: str = "scores", nested: bool = False) -> DataFrame:
     """Rows of the day folders ``<root>/dt=<day>/`` of a score-log table.
 
     The prefix test on ``log_file`` is pushed down to the Parquet scan, so row groups of other
-    days are skipped. Lines of text files, whose ``log_file`` is a full path, match by its folder.
+    days are skipped. For lines of text files, whose ``log_file`` is a full path, say ``nested``:
+    they match by a folder anywhere in it.
     """
     if not days:
         raise ValueError("name at least one day")
     cond = None
     for day in days:
         folder = f"{root}/dt={day}/"
-        c = F.col("log_file").startswith(folder) | F.col("log_file").contains(f"/{folder}")
+        c = F.col("log_file").startswith(folder)
+        if nested:
+            c = c | F.col("log_file").contains(f"/{folder}")
         cond = c if cond is None else cond | c
     return score_log.where(cond)
 
