@@ -1,9 +1,11 @@
 """Structured Streaming versions of the score jobs: newly arriving log files, checkpointed progress."""
 
+from tallyspark.streaming.landed import compact, land_files, landed_rows
 from tallyspark.streaming.score_stream import (
     compact_updates,
     land_stream,
     latest_rows,
+    read_file_stream,
     read_line_stream,
     read_score_log_stream,
     start_append_sink,
@@ -12,12 +14,17 @@ from tallyspark.streaming.score_stream import (
     stream_team_totals,
     stream_team_totals_watermarked,
     stream_user_totals,
+    stream_user_totals_once,
 )
 
 __all__ = [
+    "compact",
     "compact_updates",
+    "land_files",
     "land_stream",
+    "landed_rows",
     "latest_rows",
+    "read_file_stream",
     "read_line_stream",
     "read_score_log_stream",
     "start_append_sink",
@@ -26,4 +33,5 @@ __all__ = [
     "stream_team_totals",
     "stream_team_totals_watermarked",
     "stream_user_totals",
+    "stream_user_totals_once",
 ]
