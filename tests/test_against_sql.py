@@ -3,7 +3,7 @@
 import pytest
 
 from tallyspark.plans import (
-    players, players_sql, relay_log, relay_log_sql, score_log, score_log_sql, typed_events, typed_events_sql,
+    history, history_sql, players, players_sql, relay_log, relay_log_sql, score_log, score_log_sql, typed_events, typed_events_sql,
 )
 
 from tests.conftest import assert_same_rows, duck
@@ -55,6 +55,11 @@ CASES = [
     (players.user_sessions, players_sql.USER_SESSIONS_SQL),
     (players.team_score_without_suspects, players_sql.TEAM_TOTALS_WITHOUT_SUSPECTS_SQL),
     (players.all_feeds_user_score, players_sql.ALL_FEEDS_USER_TOTALS_SQL),
+    (history.team_milestones, history_sql.TEAM_MILESTONES_SQL),
+    (history.credit_teamless_events, history_sql.CREDITED_TEAMS_SQL),
+    (history.player_standings, history_sql.PLAYER_STANDINGS_SQL),
+    (history.player_retention, history_sql.PLAYER_RETENTION_SQL),
+    (score_log.recover_rejected_lines, score_log_sql.RECOVERED_LINES_SQL),
 ]
 
 
