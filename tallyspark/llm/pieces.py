@@ -3,9 +3,9 @@
 The best segmentation of a text is a max-plus recursion. A chunk of text acts on it as a matrix:
 entry (a, b) is the best score of the chunk's pieces if the piece before reaches a characters into
 the chunk, and the chunk's last piece reaches b characters into the next. All chunks compute their
-matrices at once. One task for each text then carries the best scores through its matrices in
-order, which gives the state at each boundary, and each chunk finds its own pieces, knowing its two
-states.
+matrices at once. Matrices of neighbours are multiplied, which gives one for each group of chunks; the
+groups of a text settle the states between them, then each group those between its chunks, and each
+chunk finds its own pieces, knowing its two states. No task holds the matrices of a whole giant text.
 
 Within a chunk most of the work is shared: no piece continues past the start of a run of spaces or
 over a line feed, so the text between is segmented once and remembered.
@@ -24,9 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .lattice import PieceIndex, by_length, codes
+from .storage import stored
 from .vocabulary import SPACE
 
 CHUNK = 1 << 15  # characters; longer texts are split
+GROUP = 256  # neighbouring chunks whose matrices are combined
 REMEMBERED = 300_000
 TOGETHER = 1 << 22  # bytes of text whose new units are segmented at once
 NEVER = float("-inf")
@@ -191,19 +193,20 @@ def _encode_giants(rows: DataFrame, shared, chunk: int) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(matrices, pa.binary())], ["doc_id", "digest", "part", "matrix"])
 
-    def states(document: pa.Table) -> pa.Table:
-        document, reach = document.sort_by("part"), shared.value.reach
-        scores, came = np.full(reach, -np.inf), []
-        scores[0] = 0
-        for matrix in document.column("matrix"):
-            ways = scores[:, None] + np.frombuffer(matrix.as_buffer()).reshape(reach, reach)
-            came.append(ways.argmax(0))
-            scores = ways.max(0)
-        bounds = [0]
-        for back in reversed(came):
-            bounds.append(int(back[bounds[-1]]))
-        bounds = bounds[::-1]
-        return document.select(["doc_id", "digest", "part"]).append_column("a", pa.array(bounds[:-1], pa.int32())).append_column("b", pa.array(bounds[1:], pa.int32()))
+    def combine(group: pa.Table) -> pa.Table:
+        group = group.sort_by("part")
+        matrix = combined(_matrices(group, shared.value.reach))
+        return group.slice(0, 1).select(["doc_id", "digest", "part_group"]).append_column("matrix", pa.array([matrix.tobytes()], pa.binary()))
+
+    def between_groups(document: pa.Table) -> pa.Table:
+        document = document.sort_by("part_group")
+        states = boundary_states(_matrices(document, shared.value.reach), 0, 0)
+        return _with_states(document.select(["doc_id", "digest", "part_group"]), states)
+
+    def within_group(group: pa.Table, bounds: pa.Table) -> pa.Table:
+        group = group.sort_by("part")
+        states = boundary_states(_matrices(group, shared.value.reach), bounds["a"][0].as_py(), bounds["b"][0].as_py())
+        return _with_states(group.select(["doc_id", "digest", "part"]), states)
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,7 +218,12 @@ def _encode_giants(rows: DataFrame, shared, chunk: int) -> DataFrame:
     rows = rows.select("doc_id", F.sha2("text", 256).alias("digest"), "text")
     copies = rows.groupBy("doc_id", "digest").agg(F.count("*").alias("copies")).withColumnsRenamed({"doc_id": "own_id", "digest": "own"})
     parts = rows.mapInArrow(cut, f"{key}, size int, text binary").dropDuplicates(["doc_id", "digest", "part"])
-    bounds = parts.mapInArrow(transfer, f"{key}, matrix binary").groupBy("doc_id", "digest").applyInArrow(states, f"{key}, a int, b int")
+    matrices = stored(parts.mapInArrow(transfer, f"{key}, matrix binary"), "piece-matrices").withColumn("part_group", F.floor(F.col("part") / GROUP).cast("int"))
+    group = ["doc_id", "digest", "part_group"]
+    of_group = "doc_id long, digest string, part_group int"
+    combined_ones = matrices.groupBy(*group).applyInArrow(combine, f"{of_group}, matrix binary")
+    outer = combined_ones.groupBy("doc_id", "digest").applyInArrow(between_groups, f"{of_group}, a int, b int")
+    bounds = matrices.groupBy(*group).cogroup(outer.groupBy(*group)).applyInArrow(within_group, f"{key}, a int, b int")
     bounds = bounds.toDF("of_id", "of", "of_part", "a", "b")
     same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("digest") == F.col("of")) & (F.col("part") == F.col("of_part"))
     traced = (
@@ -226,6 +234,36 @@ def _encode_giants(rows: DataFrame, shared, chunk: int) -> DataFrame:
     return whole.select("doc_id", F.flatten("parts.ids").alias("ids"), F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id", "ids")
 
 
+def _matrices(rows: pa.Table, reach: int) -> list[np.ndarray]:
+    return [np.frombuffer(matrix.as_buffer()).reshape(reach, reach) for matrix in rows.column("matrix")]
+
+
+def _with_states(rows: pa.Table, states: list[int]) -> pa.Table:
+    return rows.append_column("a", pa.array(states[:-1], pa.int32())).append_column("b", pa.array(states[1:], pa.int32()))
+
+
+def combined(matrices: list[np.ndarray]) -> np.ndarray:
+    """The max-plus product: what successive stretches of text do together, whatever the grouping."""
+    while len(matrices) > 1:
+        pairs = [(left[:, :, None] + right[None, :, :]).max(1) for left, right in zip(matrices[::2], matrices[1::2])]
+        matrices = pairs + matrices[len(pairs) * 2 :]
+    return matrices[0]
+
+
+def boundary_states(matrices: list[np.ndarray], start: int, end: int) -> list[int]:
+    """The best states between stretches of text, from the state before the first to that after the last."""
+    scores, came = np.full(len(matrices[0]), -np.inf), []
+    scores[start] = 0
+    for matrix in matrices:
+        ways = scores[:, None] + matrix
+        came.append(ways.argmax(0))
+        scores = ways.max(0)
+    states = [end]
+    for back in reversed(came):
+        states.append(int(back[states[-1]]))
+    return states[::-1]
+
+
 def decode_documents(encoded: DataFrame, vocabulary: list[tuple[str, float]]) -> DataFrame:
     """``encoded`` (doc_id, ids) with the ``text`` that the ids stand for; null and no ids give ""."""
     shared = encoded.sparkSession.sparkContext.broadcast(Pieces(vocabulary).texts)  # a few hundred KB
