@@ -109,6 +109,8 @@ def unwindowable_events(
 # Upper bounds (exclusive, in ms) of the receipt-delay buckets: a minute, an hour, a day, two days.
 DELAY_BUCKETS = [("within_minute", 60_000), ("within_hour", 3_600_000), ("within_day", 86_400_000),
                  ("within_two_days", 172_800_000)]
+# Longer delays are no delays: such event times are faults of a clock or a format.
+LONGEST_DELAY_MS = 30 * 86_400_000
 
 
 def receipt_delays(score_log: DataFrame, sep: str = ",", num_fields: int = 5) -> DataFrame:
@@ -117,7 +119,8 @@ def receipt_delays(score_log: DataFrame, sep: str = ",", num_fields: int = 5) ->
     Columns: ``log_day, events, ahead`` (event time after receipt: a clock running ahead), one
     count per bucket of :data:`DELAY_BUCKETS` (each counts delays from the previous bound up to
     its own), ``later`` (two days or more), ``unwindowable`` (no valid event time) and
-    ``max_delay_ms``. It tells how long a watermark must wait and how many later days' files a
+    ``max_delay_ms``, the largest delay of up to 30 days: seconds taken for milliseconds and other
+    absurd times would hide it otherwise. It tells how long a watermark must wait and how many later days' files a
     daily batch must read to see a day's events.
     """
     parsed = annotate_lines(score_log, sep, num_fields)
@@ -138,7 +141,7 @@ def receipt_delays(score_log: DataFrame, sep: str = ",", num_fields: int = 5) ->
     counts += [
         F.count_if(delay >= low).alias("later"),
         F.count_if(~windowable).alias("unwindowable"),
-        F.max(delay).alias("max_delay_ms"),
+        F.max(F.when(delay <= LONGEST_DELAY_MS, delay)).alias("max_delay_ms"),
     ]
     return events.groupBy("log_day").agg(*counts)
 

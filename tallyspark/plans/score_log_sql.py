@@ -209,7 +209,7 @@ SELECT log_day, CAST(count(*) AS BIGINT) AS events,
        CAST(count(*) FILTER (WHERE delay >= 86400000 AND delay < 172800000) AS BIGINT) AS within_two_days,
        CAST(count(*) FILTER (WHERE delay >= 172800000) AS BIGINT) AS later,
        CAST(count(*) FILTER (WHERE NOT windowable) AS BIGINT) AS unwindowable,
-       max(delay) AS max_delay_ms
+       max(delay) FILTER (WHERE delay <= 30 * 86400000::BIGINT) AS max_delay_ms
 FROM timed WHERE log_day <> '' GROUP BY log_day"""
 
 DUPLICATE_DELIVERIES_SQL = f"""WITH {parsed_lines_sql("score_lines")}
