@@ -12,30 +12,49 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .storage import stored
+
 NO_CHECKS = np.zeros(0, np.uint32)
 
 
 def in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """(block, doc_id, text as bytes), and the number of blocks, of about ``block_bytes`` of text.
+    """(block, doc_id, text as bytes), and how many blocks of ``block_bytes`` the texts would fill.
 
-    Rows with a null doc_id come last.
+    No block has over twice that size, unless one id alone does. Rows with a null doc_id join the last.
     """
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = max(1, math.ceil(total / block_bytes))
     ids = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    cuts = ids.approxQuantile("doc_id", [i / count for i in range(1, count)], 0.1 / count) if count > 1 else []
+    cuts, count = _cuts(ids, block_bytes)
     if not cuts:
         return ids.select(F.lit(0).alias("block"), "doc_id", "text"), count
-    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+    splits = [-math.inf, *cuts, math.inf]
     # Equal ids share a block. Ids beyond 2^53 may round to a neighbour's, which keeps their order.
-    place = Bucketizer(splits=splits, inputCol="place", outputCol="block", handleInvalid="keep")
-    placed = place.transform(ids.withColumn("place", F.col("doc_id").cast("double")))
+    place = Bucketizer(splits=splits, inputCol="place", outputCol="block")
+    placed = place.transform(ids.withColumn("place", F.coalesce(F.col("doc_id").cast("double"), F.lit(math.inf))))
     return placed.select(F.col("block").cast("int").alias("block"), "doc_id", "text"), count
 
 
+def _cuts(ids: DataFrame, block_bytes: int) -> tuple[list[float], int]:
+    """The first id of each block but the first, where the bytes up to an id pass a multiple of ``block_bytes``.
+
+    Only ids and sizes are sorted, in ranges; one row a range carries the bytes forward, and one
+    number a block reaches the driver.
+    """
+    sizes = ids.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size"))
+    ranged = stored(
+        sizes.where("doc_id is not null").repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()), "text-sizes"
+    )
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("part").agg(F.sum("size").alias("bytes")).select("part", F.sum("bytes").over(before).alias("before"))
+    until = Window.partitionBy("part").orderBy("doc_id").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = ranged.withColumn("until", F.sum("size").over(until)).join(parts, "part")
+    filled = F.floor((F.coalesce("before", F.lit(0)) + F.col("until")) / block_bytes)
+    firsts = ends.groupBy(filled.alias("filled")).agg(F.min("doc_id").alias("first")).orderBy("filled").collect()
+    return sorted({float(row["first"]) for row in firsts[1:]}), firsts[-1]["filled"] + 1 if firsts else 1
+
+
 def in_order(block: pa.Table) -> pa.Table:
     """The block's documents by id; rows that repeat an id by their text."""
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
