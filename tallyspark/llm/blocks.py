@@ -2,7 +2,7 @@
 
 Finding what occurs earlier in a corpus then needs no ids: a block is earlier if its number is
 smaller, and within a block all is known. Blocks exchange sorted fingerprints, cut into ranges so
-that equal ones meet in one task, and get back one bit for each: does an earlier block have it?
+that equal ones meet in one task, and get back one bit for each: does another block have it?
 """
 
 from __future__ import annotations
@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from .storage import stored
 
-NO_CHECKS = np.zeros(0, np.uint32)
+# Where a number's text stands: a second hash of it, the document, and the place there. In documents
+# without an id, the place is counted down from -1.
+SOURCE = np.dtype([("check", "<u4"), ("doc_id", "<i8"), ("start", "<i4")])
+NO_SOURCES = np.zeros(0, SOURCE)
 
 
 def in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
@@ -60,71 +63,79 @@ def in_order(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
 
 
+def planes(records: np.ndarray) -> bytes:
+    """The records' first bytes, then their second bytes and so on, so that compression helps."""
+    return records.view(np.uint8).reshape(-1, records.itemsize).T.tobytes()
+
+
+def from_planes(packed: bytes, dtype: np.dtype) -> np.ndarray:
+    by_record = np.frombuffer(packed, np.uint8).reshape(dtype.itemsize, -1).T
+    return np.ascontiguousarray(by_record).reshape(-1).view(dtype)
+
+
 def pack(numbers: np.ndarray) -> bytes:
-    """Ascending 64-bit numbers as differences, equal bytes together, so that compression helps."""
-    steps = np.diff(numbers, prepend=np.uint64(0))
-    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Ascending 64-bit numbers as differences."""
+    return planes(np.diff(numbers, prepend=np.uint64(0)))
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).reshape(-1), dtype=np.uint64)
+    return np.cumsum(from_planes(packed, np.dtype(np.uint64)), dtype=np.uint64)
 
 
-def offers(block: int, numbers: np.ndarray, ranges: int, checks: np.ndarray = NO_CHECKS) -> pa.Table:
+def offers(block: int, numbers: np.ndarray, ranges: int, sources: np.ndarray = NO_SOURCES) -> pa.Table:
     """One row for each range that ``numbers``, ascending and distinct, have something in.
 
-    ``checks``, a 32-bit number for each, go along for :func:`answer_confirmed`.
+    ``sources``, one for each number, go along for :func:`answer_sources`.
     """
-    parts = np.searchsorted(numbers, range_starts(ranges))
-    rows = [(i, pack(numbers[a:b]) + checks[a:b].tobytes()) for i, (a, b) in enumerate(zip(parts, [*parts[1:], len(numbers)], strict=True)) if b > a]
+    parts = np.append(np.searchsorted(numbers, range_starts(ranges)), len(numbers))
+    rows = [(i, pack(numbers[a:b]), planes(sources[a:b])) for i, (a, b) in enumerate(zip(parts[:-1], parts[1:], strict=True)) if b > a]
     return pa.table(
-        [pa.array([i for i, _ in rows], pa.int32()), pa.array([block] * len(rows), pa.int32()), pa.array([p for _, p in rows], pa.binary())],
-        ["range", "block", "numbers"],
+        [pa.array([i for i, *_ in rows], pa.int32()), pa.array([block] * len(rows), pa.int32()),
+         *(pa.array([row[i] for row in rows], pa.binary()) for i in (1, 2))],
+        ["range", "block", "numbers", "sources"],
     )
 
 
-OFFERS = "range int, block int, numbers binary"
+OFFERS = "range int, block int, numbers binary, sources binary"
 ANSWERS = "range int, block int, bits binary"
-
-
-def answer_earlier(offered: pa.Table) -> pa.Table:
-    """For a range's offers: which of each block's numbers an earlier block has offered too."""
-    return _answer(offered, lambda first, count: ~first)
+SOURCE_ANSWERS = f"{ANSWERS}, sources binary"
 
 
 def answer_shared(offered: pa.Table) -> pa.Table:
     """For a range's offers: which of each block's numbers any other block has offered too."""
-    return _answer(offered, lambda first, count: count > 1)
-
-
-def answer_confirmed(offered: pa.Table) -> pa.Table:
-    """As :func:`answer_earlier`, for offers with checks: these must be equal as well."""
-    return _answer(offered, lambda first, count: ~first, checked=True)
+    offered = offered.sort_by("block")
+    lists = [unpack(x.as_py()) for x in offered.column("numbers")]
+    numbers = np.concatenate(lists)
+    order = np.argsort(numbers, kind="stable")
+    starts = np.flatnonzero(np.append(True, numbers[order][1:] != numbers[order][:-1]))
+    sizes = np.diff(np.append(starts, len(order)))
+    shared = np.empty(len(numbers), bool)
+    shared[order] = np.repeat(sizes > 1, sizes)
+    bits = [np.packbits(part).tobytes() for part in np.split(shared, np.cumsum([len(x) for x in lists])[:-1])]
+    return pa.table([offered.column("range"), offered.column("block"), pa.array(bits, pa.binary())], ["range", "block", "bits"])
 
 
-def _answer(offered: pa.Table, rule, checked: bool = False) -> pa.Table:
+def answer_sources(offered: pa.Table) -> pa.Table:
+    """For a range's offers: which numbers an earlier block has too, with an equal check, and the first such source."""
     offered = offered.sort_by("block")
-    packed = [x.as_py() for x in offered.column("numbers")]
-    sizes = [len(x) // 12 * 8 if checked else len(x) for x in packed]
-    lists = [unpack(x[:size]) for x, size in zip(packed, sizes, strict=True)]
+    lists = [unpack(x.as_py()) for x in offered.column("numbers")]
     numbers = np.concatenate(lists)
-    if checked:
-        checks = np.concatenate([np.frombuffer(x[size:], np.uint32) for x, size in zip(packed, sizes, strict=True)])
-        order = np.lexsort((checks, numbers))
-    else:
-        order = np.argsort(numbers, kind="stable")
-    ordered = numbers[order]
-    first = np.append(True, ordered[1:] != ordered[:-1])
-    if checked:
-        first[1:] |= checks[order][1:] != checks[order][:-1]
-    starts = np.flatnonzero(first)
-    sizes = np.diff(np.append(starts, len(ordered)))
-    yes = np.empty(len(numbers), bool)
-    yes[order] = rule(first, np.repeat(sizes, sizes))
-    ends = np.cumsum([len(x) for x in lists])
-    bits = [np.packbits(part).tobytes() for part in np.split(yes, ends[:-1])]
-    return pa.table([offered.column("range"), offered.column("block"), pa.array(bits, pa.binary())], ["range", "block", "bits"])
+    sources = np.concatenate([from_planes(x.as_py(), SOURCE) for x in offered.column("sources")])
+    order = np.lexsort((sources["check"], numbers))
+    ordered, checks = numbers[order], sources["check"][order]
+    first = np.append(True, (ordered[1:] != ordered[:-1]) | (checks[1:] != checks[:-1]))
+    earliest, known = np.empty(len(order), np.int64), np.empty(len(order), bool)
+    earliest[order] = order[first][np.cumsum(first) - 1]
+    known[order] = ~first
+    bits, found, start = [], [], 0
+    for own in lists:
+        part = slice(start, start := start + len(own))
+        bits.append(np.packbits(known[part]).tobytes())
+        found.append(planes(sources[earliest[part][known[part]]]))
+    return pa.table(
+        [offered.column("range"), offered.column("block"), pa.array(bits, pa.binary()), pa.array(found, pa.binary())],
+        ["range", "block", "bits", "sources"],
+    )
 
 
 def answers(numbers: np.ndarray, answered: pa.Table, ranges: int) -> np.ndarray:
@@ -137,5 +148,11 @@ def answers(numbers: np.ndarray, answered: pa.Table, ranges: int) -> np.ndarray:
     return out
 
 
+def sources(answered: pa.Table) -> np.ndarray:
+    """The sources of all numbers answered with yes, ascending by number."""
+    packed = answered.sort_by("range").column("sources")
+    return np.concatenate([NO_SOURCES, *(from_planes(x.as_py(), SOURCE) for x in packed)])
+
+
 def range_starts(ranges: int) -> np.ndarray:
     return np.array([(i << 64) // ranges for i in range(ranges)], np.uint64)

@@ -1,11 +1,12 @@
-"""Remove passages that repeat earlier text, by looking up every run of words.
+"""Remove passages that repeat earlier text, by a relative Lempel-Ziv parse of every document.
 
-The corpus is cut into blocks of documents. The fingerprints of all runs of ``length`` words are
-looked up in all blocks before their own and in what precedes them in their own block. This takes
-the place of a relative Lempel-Ziv parse: no longest matches are searched and no sources are kept,
-and ``factors`` are the stretches of words that the repeated runs cover. As every run is looked
-up, also those across the border of two matches, no repeat is lost.
+The corpus is cut into blocks of documents, and the index of the blocks tells where each run of
+``length`` words first occurs. A document is then factored greedily: from the first run that has
+an earlier source, the factor is the longest stretch that continues one of the sources found for
+its runs. The runs across the factor's end are tried next, so that no repeat is lost where two
+factors meet. Words outside all factors stay.
 
+A run's source is its first occurrence, so a factor may end before a later occurrence would.
 Fingerprints have 64 bits. Runs that share one count as equal only if 32 bits of a second,
 independent hash agree too: among n runs, about n^2 / 2^97 pairs match by chance.
 """
@@ -13,6 +14,7 @@ independent hash agree too: among n runs, about n^2 / 2^97 pairs match by chance
 from __future__ import annotations
 
 from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,51 +35,65 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20, block_bytes: int
     smaller doc_id or further up in the same one; every word in such a run goes. Runs are judged
     on the input, not on what is left. Words are separated by ASCII white space and compared as
     they are; a null text has none. Rows repeating a doc_id follow each other in order of text.
-    Columns: doc_id, n_words, n_removed, factors (start and length in words), kept_text (words
-    joined by one space).
+    Columns: doc_id, n_words, n_removed, factors (start and length in words, and the source: doc_id,
+    null if it has none, and start; factors may overlap), kept_text (words joined by one space).
     """
     placed, count = blocks.in_blocks(docs, block_bytes)
     ranges = max(16, 2 * count)
 
     def index(block: pa.Table) -> pa.Table:
-        return blocks.offers(block.column("block")[0].as_py(), _runs(blocks.in_order(block), length)[0], ranges)
+        return blocks.offers(block.column("block")[0].as_py(), _runs(blocks.in_order(block), length).distinct, ranges)
 
-    def confirm(block: pa.Table, shared: pa.Table) -> pa.Table:
-        distinct, checks, *_ = _runs(blocks.in_order(block), length)
-        found = blocks.answers(distinct, shared, ranges)
-        return blocks.offers(block.column("block")[0].as_py(), distinct[found], ranges, checks[found])
+    def locate(block: pa.Table, shared: pa.Table) -> pa.Table:
+        ordered = blocks.in_order(block)
+        runs = _runs(ordered, length)
+        found = blocks.answers(runs.distinct, shared, ranges)
+        places = _sources(ordered, runs, runs.first[found])
+        places["check"] = runs.checks[found]
+        return blocks.offers(block.column("block")[0].as_py(), runs.distinct[found], ranges, places)
 
     def remove(block: pa.Table, answered: pa.Table) -> pa.Table:
         ordered = blocks.in_order(block)
-        distinct, _, of_run, later, bounds = _runs(ordered, length)
-        confirmed = answered.column("confirmed")
-        found = np.flatnonzero(blocks.answers(distinct, answered.filter(pc.invert(confirmed)), ranges))
-        earlier = np.zeros(len(distinct) + 1, bool)
-        earlier[found] = blocks.answers(distinct[found], answered.filter(confirmed), ranges)
-        repeated = later | earlier[of_run]
-        # A word goes if one of the ``length`` runs that hold it is a repeat.
-        change = np.zeros(bounds[-1] + length + 1, np.int32)
-        starts = np.flatnonzero(repeated)
-        change[starts] += 1
-        change[starts + length] -= 1
-        gone = np.cumsum(change)[: bounds[-1]] > 0
-        return _documents(ordered, gone, bounds)
+        runs = _runs(ordered, length)
+        located = answered.column("located")
+        found = np.flatnonzero(blocks.answers(runs.distinct, answered.filter(pc.invert(located)), ranges))
+        answered = answered.filter(located)
+        found = found[blocks.answers(runs.distinct[found], answered, ranges)]
+        earlier = np.full(len(runs.distinct) + 1, -1)
+        earlier[found] = np.arange(len(found))
+        starts = np.flatnonzero(runs.later | (earlier[runs.of_run] >= 0))
+        of_start = runs.of_run[starts]
+        sources = _sources(ordered, runs, runs.first[of_start])
+        elsewhere = earlier[of_start] >= 0
+        sources[elsewhere] = blocks.sources(answered)[earlier[of_start[elsewhere]]]
+        return _documents(ordered, runs.bounds, *_factors(starts, sources, runs.bounds, length))
 
     # All uses of the grouped documents share one shuffle of the texts.
     offered = placed.groupBy("block").applyInArrow(index, blocks.OFFERS)
     shared = offered.groupBy("range").applyInArrow(blocks.answer_shared, blocks.ANSWERS)
-    checked = placed.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(confirm, blocks.OFFERS)
-    earlier = checked.groupBy("range").applyInArrow(blocks.answer_confirmed, blocks.ANSWERS)
-    answered = shared.withColumn("confirmed", F.lit(False)).unionByName(earlier.withColumn("confirmed", F.lit(True)))
+    places = placed.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(locate, blocks.OFFERS)
+    sources = places.groupBy("range").applyInArrow(blocks.answer_sources, blocks.SOURCE_ANSWERS)
+    answered = shared.withColumn("located", F.lit(False)).unionByName(
+        sources.withColumn("located", F.lit(True)), allowMissingColumns=True
+    )
     return placed.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(
-        remove, "doc_id long, n_words long, n_removed long, factors array<struct<start:int,length:int>>, kept_text string"
+        remove, "doc_id long, n_words long, n_removed long, "
+        "factors array<struct<start:int,length:int,source_id:long,source_start:int>>, kept_text string"
     )
 
 
-def _runs(ordered: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The block's distinct runs, ascending, and their second hashes; for each run in text order, its place among them (the
-    place after the last for runs that would cross documents) and whether it came up before in the
-    block; and where each document's words begin."""
+class _Runs(NamedTuple):
+    """A block's runs of words."""
+
+    distinct: np.ndarray  # fingerprints, ascending
+    checks: np.ndarray  # their second hashes
+    first: np.ndarray  # where each first starts
+    of_run: np.ndarray  # for each run in text order, its place among them; runs that would cross documents have the one after the last
+    later: np.ndarray  # for each run in text order, whether it came up before
+    bounds: np.ndarray  # where each document's words begin
+
+
+def _runs(ordered: pa.Table, length: int) -> _Runs:
     found, others, bounds = [], [], [0]
     for column in ordered.column("text").chunks:
         for _, raw, offsets in text_slices(column):
@@ -101,24 +117,76 @@ def _runs(ordered: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     of_run, later = np.full(len(runs), len(distinct)), np.zeros(len(runs), bool)
     of_run[order] = np.cumsum(first) - 1
     later[order] = ~first
-    return distinct, checks[order[first]], of_run, later, bounds
+    return _Runs(distinct, checks[order[first]], order[first], of_run, later, bounds)
 
 
-def _documents(ordered: pa.Table, gone: np.ndarray, bounds: np.ndarray) -> pa.Table:
-    removed, factors, kept = [], [], []
+def _sources(ordered: pa.Table, runs: _Runs, starts: np.ndarray) -> np.ndarray:
+    """The document and the place there of runs that start at these words of the block."""
+    document = np.searchsorted(runs.bounds, starts, "right") - 1
+    ids = ordered.column("doc_id")
+    out = np.zeros(len(starts), blocks.SOURCE)
+    out["doc_id"] = ids.fill_null(0).to_numpy()[document]
+    place = starts - runs.bounds[document]
+    out["start"] = np.where(ids.is_null().to_numpy()[document], -1 - place, place)
+    return out
+
+
+def _factors(starts: np.ndarray, sources: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Greedy factors: where they start and end in the block, and their sources.
+
+    ``starts`` are the repeated runs, ascending, each with its source.
+    """
+    if not len(starts):
+        return starts, starts, sources
+    # Runs that go on where another's source does, without a gap, are one match.
+    document = np.searchsorted(bounds, starts, "right") - 1
+    place = np.where(sources["start"] < 0, -1 - sources["start"].astype(np.int64), sources["start"])
+    keys = (starts, place - starts, sources["start"] < 0, sources["doc_id"], document)
+    order = np.lexsort(keys)
+    breaks = np.diff(starts[order]) > length
+    for key in keys[1:]:
+        breaks |= key[order][1:] != key[order][:-1]
+    heads = np.flatnonzero(np.append(True, breaks))
+    first, end = starts[order[heads]], starts[order[np.append(heads[1:], len(order)) - 1]] + length
+    by_start = np.argsort(first, kind="stable")
+    first, end, source = first[by_start], end[by_start], sources[order[heads]][by_start]
+    # Of the matches that begin up to each one's start, the one that reaches farthest.
+    reach = np.maximum.accumulate(end)
+    farthest = np.maximum.accumulate(np.where(end == reach, np.arange(len(end)), 0))
+    best = farthest[np.searchsorted(first, starts, "right") - 1]
+    following = np.searchsorted(starts, end[best] - length, "right").tolist()
+    chosen, run = [], 0
+    while run < len(starts):
+        chosen.append(run)
+        run = following[run]  # the next repeated run that the factor does not hold whole
+    begin, best = starts[chosen], best[chosen]
+    skipped = (begin - first[best]).astype(np.int32)
+    source = source[best]
+    source["start"] += np.where(source["start"] < 0, -skipped, skipped)
+    return begin, end[best], source
+
+
+def _documents(ordered: pa.Table, bounds: np.ndarray, begin: np.ndarray, end: np.ndarray, sources: np.ndarray) -> pa.Table:
+    change = np.zeros(bounds[-1] + 1, np.int32)
+    np.add.at(change, begin, 1)
+    np.add.at(change, end, -1)
+    gone = np.cumsum(change) > 0
+    removed, kept = [], []
     for text, start, stop in zip(ordered.column("text"), bounds[:-1], bounds[1:], strict=True):
         own, words = gone[start:stop], (text.as_py() or b"").split()
         removed.append(int(own.sum()))
-        if removed[-1]:
-            edges = np.flatnonzero(np.diff(own.astype(np.int8), prepend=0, append=0))
-            factors.append([{"start": int(a), "length": int(b - a)} for a, b in edges.reshape(-1, 2)])
-            words = compress(words, ~own)
-        else:
-            factors.append([])
-        kept.append(b" ".join(words))
+        kept.append(b" ".join(compress(words, ~own) if removed[-1] else words))
+    document = np.searchsorted(bounds, begin, "right") - 1
+    without_id = sources["start"] < 0
+    factors = pa.StructArray.from_arrays(
+        [pa.array((begin - bounds[document]).astype(np.int32)), pa.array((end - begin).astype(np.int32)),
+         pa.array(sources["doc_id"], mask=without_id),
+         pa.array(np.where(without_id, -1 - sources["start"], sources["start"]).astype(np.int32))],
+        ["start", "length", "source_id", "source_start"],
+    )
     return pa.table(
         [ordered.column("doc_id"), pa.array(np.diff(bounds), pa.int64()), pa.array(removed, pa.int64()),
-         pa.array(factors, pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))),
+         pa.ListArray.from_arrays(pa.array(np.searchsorted(begin, bounds).astype(np.int32)), factors),
          pa.array(kept, pa.binary()).cast(pa.string())],
         ["doc_id", "n_words", "n_removed", "factors", "kept_text"],
     )

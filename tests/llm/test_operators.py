@@ -136,12 +136,36 @@ def test_runs_with_one_fingerprint_are_told_apart(monkeypatch):
     real, bits = passage_dedup.windows, iter([1, 2**64 - 1])
     monkeypatch.setattr(passage_dedup, "windows", lambda words, n: real(words, n) & np.uint64(next(bits)))
     table = pa.table({"text": pa.array([b"a b c d e f g a b c"], pa.binary())})
-    later = passage_dedup._runs(table, 3)[-2]
-    assert np.flatnonzero(later).tolist() == [7]
-    numbers, checks = np.array([5, 9], np.uint64), np.array([1, 2], np.uint32)
-    offered = pa.concat_tables([blocks.offers(0, numbers, 1, checks), blocks.offers(1, numbers, 1, checks[[0, 0]])])
-    answered = blocks.answer_confirmed(offered).slice(1)
+    assert np.flatnonzero(passage_dedup._runs(table, 3).later).tolist() == [7]
+    numbers, places = np.array([5, 9], np.uint64), np.array([(1, 40, 7), (2, 41, 8)], blocks.SOURCE)
+    offered = pa.concat_tables([blocks.offers(0, numbers, 1, places), blocks.offers(1, numbers, 1, places[[0, 0]])])
+    answered = blocks.answer_sources(offered).slice(1)
     assert blocks.answers(numbers, answered, 1).tolist() == [True, False]
+    assert blocks.sources(answered).tolist() == [(1, 40, 7)]
+
+
+def test_passage_factors_name_their_sources(spark):
+    rng = random.Random(9)
+    first, second, third = (_words(rng, 60) for _ in range(3))
+    both = " ".join(first.split()[10:40] + second.split()[:45])
+    texts = {1: first, 2: second, 3: both, 4: third + " " + third, 5: "new " + both + " " + third, None: both, 6: None}
+    # The last two words of one passage and the first 18 of the next repeat, but only document 3 holds them together.
+    texts[7] = " ".join(both.split()[28:48])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    for block_bytes in (300, 1 << 20):
+        got = {r.doc_id: r for r in passage_dedup.remove_repeated_passages(docs, block_bytes=block_bytes).collect()}
+        for key, row in got.items():
+            words, covered = (texts[key] or "").split(), set()
+            for factor in row.factors:
+                source = texts[factor.source_id].split()[factor.source_start : factor.source_start + factor.length]
+                assert source == words[factor.start : factor.start + factor.length]
+                covered.update(range(factor.start, factor.start + factor.length))
+            assert row.n_removed == len(covered)
+            assert row.kept_text == " ".join(w for i, w in enumerate(words) if i not in covered)
+        assert [tuple(f) for f in got[3].factors] == [(0, 30, 1, 10), (30, 45, 2, 0)]
+        assert [tuple(f) for f in got[4].factors] == [(60, 60, 4, 0)]
+        assert [tuple(f) for f in got[7].factors] == [(0, 20, 3, 28)]
+        assert (got[5].kept_text, got[None].n_removed, got[6].factors) == ("new", 75, [])
 
 
 def test_repeated_strings(spark, docs):
