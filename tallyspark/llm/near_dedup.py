@@ -8,9 +8,12 @@ document is done as soon as no later offer could win, mostly after two or three
 
 Documents whose signatures agree in a whole band become candidates. Links are confirmed on the
 full shingle sets. Copies of one set are merged before, and a bucket's members are compared with
-one leader, not each with each. Leaders connect most of what belongs together. What is related to
-a leader but not linked may still be linked to other members: such sets are compared with all of
-their relatives, in blocks, so that each set travels once a block and not once a pair.
+one leader, not each with each. Leaders connect most of what belongs together.
+
+A bucket may then still hold several groups, mostly because its documents share a passage such as
+a license. Linked sets have too much in common to differ in all of their rarest shingles, so only
+members of a bucket that share one of these are compared, in blocks. A passage that many documents
+share is not among their rarest shingles, and so makes no work.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from .wordhash import mix, text_slices, windows, word_hashes
 PLACES = 131  # a prime, so that start and stride give each shingle its order of visits
 BANDS, ROWS = 32, 4  # at similarity 0.75, a pair misses all bands once in 190,000
 LEADER_ROUNDS = 2
-RELATED = 10  # percent; similarity by chance stays below
+BINS = 1 << 20  # for counting shingles; only the order in which they are tried depends on it
 QUERY_BLOCK, MEMBER_BLOCK = 256, 2048
 
 
@@ -160,39 +163,44 @@ def _groups(docs: DataFrame, buckets: DataFrame, percent: int, length: int) -> t
             break
         links = new if links is None else links.unionByName(new)
     groups = components(tested.where("linked"))
-    late = _compare_relatives(tested.where("related").select("a", "b"), groups, sets, percent)
-    return groups, components(late)
+    return groups, components(_compare_rest(buckets, groups, sets, percent))
 
 
-def _compare_relatives(related: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different groups with a link between them, among sets that relatives connect.
+def _compare_rest(buckets: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of groups with a link between them, among members of buckets that hold several groups.
 
-    In each family, all members outside its largest group are compared with all members.
+    Members of one bucket that share one of their rarest shingles form families. In each family, all
+    members outside its largest group are compared with all members.
     """
-    families = components(related).toDF("id", "family")
-    members = families.join(groups.toDF("of", "component"), F.col("id") == F.col("of"), "left").select(
-        "id", "family", F.coalesce("component", "id").alias("component")
+    placed = buckets.join(groups.toDF("of", "component"), F.col("id") == F.col("of"), "left").select(
+        "bucket", "id", F.coalesce("component", "id").alias("component")
     )
-    members = stored(members, "families")
+    placed = stored(_among_groups(placed, "bucket").drop("least"), "mixed-buckets")
+    members = placed.select("id", "component").distinct()
+    rare = stored(_rarest_shingles(members.join(sets, "id"), _frequencies(sets), percent), "rarest-shingles")
+    rare = _among_groups(rare, "shingle").select("id", "shingle")
+    rare = _among_groups(stored(placed.join(rare, "id"), "rare-in-buckets"), "bucket", "shingle")
+    families = components(rare.select(F.col("id").alias("a"), F.col("least").alias("b"))).toDF("id", "family")
+    members = stored(families.join(members, "id"), "families")
     sizes = (
         members.groupBy("family", "component").count().groupBy("family")
         .agg(F.sum("count").alias("members"), F.max(F.struct("count", "component")).alias("largest"))
-        .where("members > 2 and members > largest.count")  # of two, all is known
+        .where("members > largest.count")
         .select(
             "family", F.col("largest.component").alias("largest"),
             F.ceil((F.col("members") - F.col("largest.count")) / QUERY_BLOCK).cast("int").alias("query_blocks"),
             F.ceil(F.col("members") / MEMBER_BLOCK).cast("int").alias("member_blocks"),
         )
     )
-    placed = members.join(sizes, "family").join(sets, "id")
+    compared = members.join(sizes, "family").join(sets, "id")
     # A block of queries meets each block of members in a task of its own.
     block = lambda name, count: F.pmod(F.xxhash64("id", F.lit(name)), F.col(count)).cast("int")
     each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    asked = placed.where("component <> largest").select(
+    asked = compared.where("component <> largest").select(
         F.col("family").alias("of"), block("query", "query_blocks").alias("q"), each("member_blocks").alias("m"),
         F.col("component").alias("asked_component"), F.col("shingles").alias("asked_shingles"),
     )
-    offered = placed.select("family", each("query_blocks").alias("q"), block("member", "member_blocks").alias("m"), "component", "shingles")
+    offered = compared.select("family", each("query_blocks").alias("q"), block("member", "member_blocks").alias("m"), "component", "shingles")
 
     def compare(queries: pa.Table, others: pa.Table) -> pa.Table:
         found: set[tuple[int, int]] = set()
@@ -216,6 +224,53 @@ def _compare_relatives(related: DataFrame, groups: DataFrame, sets: DataFrame, p
     return asked.groupBy("of", "q", "m").cogroup(offered.groupBy("family", "q", "m")).applyInArrow(compare, "a long, b long")
 
 
+def _among_groups(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose ``keys`` occur in several groups, with ``least``, the smallest id that has these keys."""
+    seen = rows.groupBy(*keys).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("least"))
+    return rows.join(seen.where("low < high").select(*keys, "least"), [*keys])
+
+
+def _frequencies(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all sets fall into each of ``BINS`` bins."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BINS, np.int64)
+        for batch in batches:
+            shingles = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
+            total += np.bincount((shingles % np.uint64(BINS)).astype(np.int64), minlength=BINS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bin", "n"])
+
+    counted = sets.select("shingles").mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(BINS, np.int64)  # at most one row a bin reaches the driver
+    out[counted.column("bin").to_numpy()] = counted.column("n").to_numpy()
+    return out
+
+
+def _rarest_shingles(members: DataFrame, frequency: np.ndarray, percent: int) -> DataFrame:
+    """id, component, shingle: as many of each set's rarest shingles as a linked set can't lack altogether.
+
+    Linked sets have at least ``percent`` of either set's shingles in common. So the rarest of the
+    common ones is, in both sets, among the first n - percent * n + 1 in order of frequency.
+    """
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            picked = [np.zeros(0, np.uint64)]
+            for packed in batch.column("shingles"):
+                own = np.frombuffer(packed.as_buffer(), np.uint64)  # sorted, which decides ties
+                order = np.argsort(frequency[(own % np.uint64(BINS)).astype(np.int64)], kind="stable")
+                picked.append(own[order[: len(own) + percent * len(own) // -100 + 1]])
+            rows = np.repeat(np.arange(len(batch)), [len(x) for x in picked[1:]])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(rows)), batch.column("component").take(pa.array(rows)),
+                 pa.array(np.concatenate(picked).view(np.int64))],
+                ["id", "component", "shingle"],
+            )
+
+    return members.mapInArrow(pick, "id long, component long, shingle long")
+
+
 def _sets(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """id and ``shingles``, the sorted hashes as bytes, of the wanted documents."""
 
@@ -229,22 +284,19 @@ def _sets(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """a, b, and whether their full sets are linked, or at least related."""
+    """a, b, and whether their full sets are linked."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, related = [], []
+            linked = []
             for left, right in zip(batch.column(2), batch.column(3), strict=True):
                 left, right = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
                 common = len(np.intersect1d(left, right, assume_unique=True))
                 union = len(left) + len(right) - common
                 linked.append(100 * common >= percent * union)
-                related.append(100 * common >= RELATED * union)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array(linked, pa.bool_()), pa.array(related, pa.bool_())], ["a", "b", "linked", "related"]
-            )
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(linked, pa.bool_())], ["a", "b", "linked"])
 
     return (
         pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-        .select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long, linked boolean, related boolean")
+        .select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long, linked boolean")
     )

@@ -110,6 +110,39 @@ def test_near_duplicates(spark, docs):
     assert _by_id(near_dedup.near_duplicates(docs)) == want
 
 
+def test_near_duplicates_behind_a_shared_passage(spark):
+    """Made-up documents with one license: links among them are found, and the license alone makes no work."""
+    rng = random.Random(8)
+    text = lambda count: [f"w{rng.randrange(10**6)}" for _ in range(count)]
+    license_text, rows = text(60), []
+    for i in range(700):
+        own = text(60)
+        rows.append(license_text + own)
+        if i % 7 == 0:  # a relative with 82 percent in common
+            rows.append(license_text + own[:-12] + text(12))
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], "doc_id long, text string")
+    sets = {i: {tuple(words[j : j + 5]) for j in range(len(words) - 4)} for i, words in enumerate(rows)}
+    pairs = [(i, i + 1) for i in range(len(rows) - 1) if 100 * len(sets[i] & sets[i + 1]) >= 75 * len(sets[i] | sets[i + 1])]
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert len(pairs) == 100
+    assert got == {i: i for i in got} | {b: a for a, b in pairs}
+
+
+def test_rarest_shingles_are_shared_by_linked_sets(spark):
+    rng = np.random.default_rng(3)
+    common = rng.integers(0, 2**63, 60, dtype=np.uint64)
+    rows = []
+    for i in range(40):
+        own = np.concatenate([common, rng.integers(0, 2**63, 40, dtype=np.uint64)])
+        near = np.concatenate([own[:-14], rng.integers(0, 2**63, 14, dtype=np.uint64)])
+        rows += [(2 * i + j, 2 * i + j, np.sort(x).tobytes()) for j, x in enumerate((own, near))]
+    sets = spark.createDataFrame(rows, "id long, component long, shingles binary")
+    found = near_dedup._rarest_shingles(sets, near_dedup._frequencies(sets.select("id", "shingles")), 75).collect()
+    rare = {i: {r.shingle for r in found if r.id == i} for i in range(80)}
+    assert all(len(x) == 26 for x in rare.values())
+    assert all(bool(rare[i] & rare[j]) == (i // 2 == j // 2) for i in range(80) for j in range(i))
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(1)
     items = rng.integers(0, 2**63, 3000, dtype=np.uint64)
