@@ -3,8 +3,10 @@
 Vectors are dealt to the cells of a few pivots. Small summaries (each cell's extent and its
 members nearest to the pivot) bound how far a query's k-th best match can be, and by the triangle
 inequality which members of which cells can come that near. Only those are copied to a group of
-queries, where the search is solved exactly. Groups and their candidates are split into blocks of
-bounded size, so a cell holding much of the data is no burden to any one task.
+queries, where the search is solved exactly. Query cells close to each other share a group, so that
+a vector is copied once for some thousand queries and not once a cell. Large groups and their
+candidates are split into blocks of bounded size, so a cell holding much of the data is no burden
+to any one task.
 
 Inner products become distances by giving every vector x one more coordinate, sqrt(M - |x|^2),
 with M the largest |x|^2, and every query a 0 there: a larger product is then a smaller distance.
@@ -23,8 +25,8 @@ from pyspark.sql import functions as F
 from .storage import stored
 
 PIVOTS = 32
-QUERIES_A_GROUP = 512
-CANDIDATES_A_BLOCK = 16_384
+QUERIES_A_GROUP = 2048
+CANDIDATES_A_BLOCK = 8192
 
 
 def integer_vectors(vectors: DataFrame, scale: int = 64) -> DataFrame:
@@ -68,26 +70,25 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     groups, ranges = _bounds(data, queries, pivots, k)
     blocks = max(1, math.ceil(seen["rows"] / CANDIDATES_A_BLOCK))
     spark = vectors.sparkSession
-    # One row for each query group and cell: at most PIVOTS * (PIVOTS + groups) of them.
-    needed = spark.createDataFrame(ranges, "cell int, query_cell int, least double, most double")
-    parts = spark.createDataFrame(groups, "query_cell int, parts int")
+    # At most PIVOTS rows, and PIVOTS * PIVOTS.
+    grouped = spark.createDataFrame(groups, "cell int, group int, parts int")
+    needed = spark.createDataFrame(ranges, "cell int, group int, parts int, least double, most double")
     part = F.pmod(F.xxhash64("vec_id", F.lit("part")), F.col("parts")).cast("int")
     asked = (
-        queries.withColumnRenamed("cell", "query_cell").join(F.broadcast(parts), "query_cell")
+        queries.join(F.broadcast(grouped), "cell")
         .select(
-            F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), "query_cell", part.alias("part"),
+            F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), "group", part.alias("part"),
             F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
         )
     )
     offered = (
         data.join(F.broadcast(needed), "cell").where("distance between least and most")
-        .join(F.broadcast(parts), "query_cell")
         .select(
-            "vec_id", "vector", "query_cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+            "vec_id", "vector", "group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
             F.pmod(F.xxhash64("vec_id", F.lit("block")), F.lit(blocks)).cast("int").alias("block"),
         )
     )
-    keys = ["query_cell", "part", "block"]
+    keys = ["group", "part", "block"]
     found = asked.groupBy(*keys).cogroup(offered.groupBy(*keys)).applyInArrow(
         lambda own, others: _solve(own, others, width, k), "query_id long, vec_id long, score long"
     )
@@ -131,22 +132,33 @@ def _place(vectors: DataFrame, pivots: np.ndarray, reach: float) -> DataFrame:
 
 
 def _bounds(data: DataFrame, queries: DataFrame, pivots: np.ndarray, k: int) -> tuple[list, list]:
-    """Parts for each query cell, and the distances from its pivot at which a cell's members matter."""
+    """Each query cell's group and the group's parts, and the distances from its pivot at which a cell's members matter to a group."""
     # A query's own row may be among the nearest, so one more than k must lie within the bound.
     near = Window.partitionBy("cell").orderBy("distance")
     heads = data.select("cell", "distance", F.row_number().over(near).alias("place")).where(F.col("place") <= k + 1).collect()
     extents = queries.groupBy("cell").agg(F.max("distance").alias("extent"), F.count("*").alias("rows")).collect()
     apart = np.sqrt(np.maximum(0, ((pivots[:, None] - pivots[None]) ** 2).sum(2)))
     cells = sorted({row.cell for row in heads})
-    ranges = []
+    sizes = {row.cell: row.rows for row in extents}
+    chain: list[int] = []  # each query cell followed by the nearest of those left
+    while len(chain) < len(sizes):
+        chain.append(min(sizes.keys() - chain, key=lambda cell: (apart[chain[-1], cell] if chain else 0.0, cell)))
+    groups: list[list[int]] = []
+    for cell in chain:
+        if not groups or sum(sizes[other] for other in groups[-1]) + sizes[cell] > QUERIES_A_GROUP:
+            groups.append([])
+        groups[-1].append(cell)
+    parts = [math.ceil(sum(sizes[cell] for cell in group) / QUERIES_A_GROUP) for group in groups]
+    reach = {}
     for i, extent in ((row.cell, row.extent) for row in extents):
         reachable = sorted(extent + apart[i, row.cell] + row.distance for row in heads)
         bound = reachable[k] if len(reachable) > k else math.inf
-        slack = 1e-6 * (1 + extent + apart.max())
-        for j in cells:
-            least, most = apart[i, j] - extent - bound - slack, apart[i, j] + extent + bound + slack
-            ranges.append((j, i, float(least), float(most)))
-    return [(row.cell, math.ceil(row.rows / QUERIES_A_GROUP)) for row in extents], ranges
+        reach[i] = extent + bound + 1e-6 * (1 + extent + apart.max())
+    ranges = [
+        (cell, n, parts[n], float(min(apart[i, cell] - reach[i] for i in group)), float(max(apart[i, cell] + reach[i] for i in group)))
+        for n, group in enumerate(groups) for cell in cells
+    ]
+    return [(cell, n, parts[n]) for n, group in enumerate(groups) for cell in group], ranges
 
 
 def _solve(own: pa.Table, others: pa.Table, width: int, k: int) -> pa.Table:

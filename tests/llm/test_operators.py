@@ -214,7 +214,10 @@ def test_repeated_strings(spark, docs):
         assert bytes(got[i * 3][3]) == bytes(b for b, g in zip(raw, gone, strict=True) if not g)
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize("queries_a_group", [2048, 3])
+def test_nearest_vectors(spark, monkeypatch, queries_a_group):
+    monkeypatch.setattr(nearest, "QUERIES_A_GROUP", queries_a_group)
+    monkeypatch.setattr(nearest, "CANDIDATES_A_BLOCK", 100)
     rng = random.Random(2)
     rows = [(i, [rng.uniform(-1, 1) for _ in range(6)]) for i in range(200)]
     rows += [(200 + i, [0.5] * 6) for i in range(60)] + [(300, None), (301, [1.0, None]), (302, [float("nan")] * 6)]
