@@ -70,6 +70,7 @@ def land_lines(
     reasons). With ``by_day`` the run covers ``days``, or the days found in ``lines`` if none are
     given, and replaces all that was landed for them before, also where nothing new comes. The
     returned counts and ``<root>/counters``, which has them per day, are of the run's days alone.
+    With ``days``, the returned tables are too, and no other day's folder is listed or read.
     """
     spark = lines.sparkSession
     parts = ["dt"] if by_day else []
@@ -89,8 +90,12 @@ def land_lines(
         # As many days as the log spans, however many its lines; lines without a day are one more.
         covered = list(days) if days else [r.dt for r in lines.select(*day).distinct().collect()]
         of_run = F.coalesce("dt", F.lit("")).isin([d or "" for d in covered])
-    replace_partitions(landed, f"{root}/landed", ["kind", *parts], of_run)
-    table = spark.read.schema(landed.schema).parquet(f"{root}/landed")
+    day_folders = f"dt={{{','.join(days)}}}" if by_day and days else ""
+    folders = day_folders and f"kind=*/{day_folders}"
+    replace_partitions(landed, f"{root}/landed", ["kind", *parts], of_run, folders)
+    table = _read_folders(landed, f"{root}/landed", folders)
+    if table is None:
+        table = spark.createDataFrame([], landed.schema)
     written = table.where(of_run)
     counters = written.groupBy(*parts).agg(
         F.count(F.lit(1)).alias("input_lines"),
@@ -99,7 +104,7 @@ def land_lines(
         F.coalesce(F.sum("errors"), F.lit(0)).cast("long").alias("parse_errors"),
     )
     if by_day:
-        replace_partitions(counters, f"{root}/counters", parts, of_run)
+        replace_partitions(counters, f"{root}/counters", parts, of_run, day_folders)
     else:
         write_table(counters, f"{root}/counters")
     totals = counters.agg(
@@ -115,28 +120,38 @@ def land_lines(
     )
 
 
-def replace_partitions(df: DataFrame, path: str, parts: Sequence[str], covered: Column | None = None) -> None:
+def replace_partitions(df: DataFrame, path: str, parts: Sequence[str], covered: Column | None = None, folders: str = "") -> None:
     """Write ``df`` in place of what a partitioned table holds for the run, by default all of it.
 
     ``covered`` is a condition on the partition columns. Partitions that ``df`` has rows for are
     replaced as they are written; only then are those emptied that it left without rows, so a run
-    that breaks off never leaves a gap where there were rows before.
+    that breaks off never leaves a gap where there were rows before. ``folders``, a pattern below
+    ``path`` that matches all covered partitions, spares listing the others.
     """
     covered = F.lit(True) if covered is None else covered
-    before = _partition_files(df, path, parts, covered)
+    before = _partition_files(df, path, parts, covered, folders)
     write_table(df, path, parts)
-    after = _partition_files(df, path, parts, covered) if before else {}
+    after = _partition_files(df, path, parts, covered, folders) if before else {}
     for values, files in before.items():
         if after.get(values) == files:  # written by an earlier run
             folder = "/".join(f"{name}={value or '__HIVE_DEFAULT_PARTITION__'}" for name, value in zip(parts, values, strict=True))
             df.drop(*parts).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
-def _partition_files(like: DataFrame, path: str, parts: Sequence[str], covered: Column) -> dict[tuple, str]:
-    """Each partition with rows and the name of one of its files, which is new for each write."""
+def _read_folders(like: DataFrame, path: str, folders: str) -> DataFrame | None:
+    """The table at ``path`` with the columns of ``like``, or its ``folders`` alone; None if there are none."""
     try:
-        table = like.sparkSession.read.schema(like.schema).parquet(path)
-    except AnalysisException:  # nothing was written yet
+        return like.sparkSession.read.schema(like.schema).option("basePath", path).parquet(f"{path}/{folders}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _partition_files(like: DataFrame, path: str, parts: Sequence[str], covered: Column, folders: str) -> dict[tuple, str]:
+    """Each partition with rows and the name of one of its files, which is new for each write."""
+    table = _read_folders(like, path, folders)
+    if table is None:
         return {}
     named = table.where(covered).groupBy(*parts).agg(F.min("_metadata.file_name"))
     return {tuple(row[:-1]): row[-1] for row in named.collect()}
@@ -175,8 +190,7 @@ def nightly_score_batch(score_log: DataFrame, day: str, root: str) -> DataFrame:
     )
     write_table(summary.withColumn("dt", F.lit(day)), f"{root}/runs", ["dt"])
     return (
-        spark.read.parquet(f"{root}/runs")
-        .where(F.col("dt") == day)
+        spark.read.parquet(f"{root}/runs/dt={day}")
         .select("input_lines", "valid_lines", "rejected_lines", "parse_errors", "users", "team_windows")
     )
 

@@ -18,8 +18,8 @@ from tallyspark.operators.scores import sum_scores, windowed_sum_scores
 from tallyspark.operators.recovery import recovered_lines
 from tallyspark.operators.timing import filter_after, fixed_windows, with_event_time
 from tallyspark.plans import jobs, landing
-from tallyspark.session import ensure_checkpoint_dir, job_dir, run_dir
-from tallyspark.sources.lines import read_log_days, read_table
+from tallyspark.session import job_dir, run_dir
+from tallyspark.sources.lines import line_source, read_log_days, read_table
 from tallyspark.sources.sinks import write_text
 
 # The receipt day that the daily jobs analyse.
@@ -33,7 +33,7 @@ def score_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return score_log(spark, root).select("line")
+    return line_source(score_log(spark, root)).select("line")
 
 
 def parse_events(spark: SparkSession, root: str) -> DataFrame:
@@ -181,10 +181,11 @@ def trace_stage_parsed(spark: SparkSession, root: str) -> DataFrame:
 def trace_team_job(spark: SparkSession, root: str) -> DataFrame:
     """Trace of the team job's five stages: parsed, timestamped, windowed, summed, formatted.
 
-    The log is parsed once and checkpointed; every stage is derived from that checkpoint.
+    The log is parsed once into a table of events; every stage is derived from that table.
     """
-    ensure_checkpoint_dir(spark)
-    parsed = P.parse_events(_lines(spark, root)).checkpoint()
+    events = f"{run_dir(spark, 'trace_team_job')}/events"
+    landing.write_table(P.parse_events(_lines(spark, root)), events)
+    parsed = spark.read.parquet(events)
     timestamped = with_event_time(filter_after(parsed, 1))
     windowed = fixed_windows(timestamped.where(in_event_range(F.col("timestamp_ms"))), "1 minute")
     summed = windowed_sum_scores(windowed, "team").select(*jobs.TEAM_WINDOW_COLUMNS)

@@ -186,6 +186,21 @@ def test_landing_reruns_with_changed_input(spark, tmp_out):
         assert (result.events.count(), result.quarantine.count()) == (valid, rejected)
 
 
+def test_landing_one_day_leaves_the_others(spark, tmp_out):
+    root, days = f"{tmp_out}/landed", ["2026-03-09", "2026-03-10"]
+    rows = {day: (f"scores/dt={day}/c-00.log", 1, None, "a,t1,5,1773050000000,x") for day in days}
+
+    def land(day, lines):
+        return landing.land_lines(_score_log(spark, lines), root, landing.PROVENANCE, by_day=True, days=[day])
+
+    empty = land(days[0], [])  # nothing was landed before
+    assert (empty.input_lines, empty.events.count(), empty.quarantine.count()) == (0, 0, 0)
+    for day in days:
+        assert [r.dt for r in land(day, [rows[day]]).events.select(F.col("dt").cast("string").alias("dt")).collect()] == [day]
+    assert land(days[0], []).events.count() == 0
+    assert [r.log_file for r in spark.read.parquet(f"{root}/landed").where("errors = 0").collect()] == [rows[days[1]][0]]
+
+
 def test_daily_totals_rerun_without_events(spark, tmp_out):
     log = _score_log(spark, LOG_ROWS)
     assert landing.daily_team_score(log, "2026-03-09", f"{tmp_out}/daily").count() == 2
