@@ -45,7 +45,14 @@ class LandingResult:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Overwrite a Parquet table; with partitions, replace only the partitions present in ``df``."""
+    """Overwrite a Parquet table; with partitions, replace only the partitions present in ``df``.
+
+    Each task of a partitioned write sorts its rows by partition, so rows are first dealt out anew in
+    shares of bounded size, however large the input's files are.
+    """
+    if partition_by:
+        share = F.pmod(F.xxhash64(*df.columns), F.lit(8))  # spreads a partition that is most of the table
+        df = df.withColumn("_share", share).hint("rebalance", *partition_by, "_share").drop("_share")
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)

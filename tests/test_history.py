@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import presence, running
 from tallyspark.plans import history, history_sql, standings
-from tallyspark.plans.landing import replace_partitions
+from tallyspark.plans.landing import replace_partitions, write_table
 from tallyspark.plans.restatement import restate_team_scores
 
 from tests.conftest import duck
@@ -112,6 +112,14 @@ def test_replacing_partitions_leaves_others_alone(spark, tmp_out):
     assert read() == []
 
 
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_out):
+    # All rows come from one task and belong to one partition.
+    rows = spark.range(0, 300_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("text"), F.lit("a").alias("part"))
+    write_table(rows, f"{tmp_out}/t", ["part"])
+    files = spark.read.parquet(f"{tmp_out}/t").groupBy("_metadata.file_name").count().collect()
+    assert len(files) > 1 and sum(row[1] for row in files) == 300_000
+
+
 def test_active_players_are_close_to_exact(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     want = {r[0]: r[1:] for r in duck(root).execute(history_sql.EXACT_ACTIVE_PLAYERS_SQL).fetchall()}
