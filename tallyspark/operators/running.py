@@ -73,22 +73,24 @@ def credit_teams(events: DataFrame, lines: DataFrame, slice_ms: int = 3_600_000)
     columns = events.columns
     teamless = events.where(F.col("team_name").isNull())
     placed = F.col("timestamp_ms").between(2, EVENT_TIME_MAX_MS)
-    known = lines.where(placed & (F.col("team_name") != "")).join(
-        teamless.where(placed).select("user_name").distinct(), "user_name", "left_semi"
-    )
+    # A hash join doesn't sort the log's lines by player, of whom one may have a third of them.
+    players = teamless.where(placed).select("user_name").distinct().hint("shuffle_hash")
+    known = lines.where(placed & (F.col("team_name") != "")).join(players, "user_name", "left_semi")
     told = ["user_name", "timestamp_ms", *_ORDER]
     together = known.select(*told, F.col("team_name").alias("played_for")).unionByName(
         teamless.where(placed).withColumn("event", F.struct(*columns)).select("user_name", "timestamp_ms", "event"), allowMissingColumns=True
     ).withColumn("slice", F.floor(F.col("timestamp_ms") / slice_ms))
     # Lines come before events of the same time.
     by_time = Window.partitionBy("user_name", "slice").orderBy("timestamp_ms", F.col("event").isNotNull(), *_ORDER)
-    within = together.withColumn("in_slice", F.last("played_for", True).over(by_time))
+    within = together.withColumn("in_slice", F.last("played_for", True).over(by_time)).withColumn(
+        "ends_slice", F.lead(F.lit(True)).over(by_time).isNull()
+    )
 
     # The last team of each slice, for events in later slices that have no earlier line in their own.
-    latest = F.max_by("team_name", F.struct("timestamp_ms", *_ORDER)).alias("last_team")
-    ends = known.groupBy("user_name", F.floor(F.col("timestamp_ms") / slice_ms).alias("slice")).agg(latest)
-    asked = within.where(F.col("event").isNotNull() & F.col("in_slice").isNull()).select("user_name", "slice", "event")
-    steps = ends.unionByName(asked, allowMissingColumns=True)
+    unknown = F.col("in_slice").isNull()
+    steps = within.where((unknown & F.col("event").isNotNull()) | (~unknown & F.col("ends_slice"))).select(
+        "user_name", "slice", F.when(unknown, F.col("event")).alias("event"), F.col("in_slice").alias("last_team")
+    )
     earlier = Window.partitionBy("user_name").orderBy("slice", F.col("event").isNull())
     carried = steps.withColumn("team", F.last("last_team", True).over(earlier)).where(F.col("event").isNotNull())
 

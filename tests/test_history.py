@@ -61,6 +61,17 @@ def test_credited_team_is_the_last_one_played_for(spark):
     assert sorted(map(tuple, got), key=key) == sorted(((u, t, 3, at, team) for u, t, at, team in cases), key=key)
 
 
+def test_crediting_teams_sorts_lines_by_slice_only(spark):
+    # Sorting the log by player alone, to join or to aggregate it, puts a frequent player's lines into one task.
+    lines = spark.createDataFrame(
+        [("u", "t", 1, 5, START, "f", 1)],
+        "user_name string, team_name string, score long, timestamp_ms long, received_at timestamp, log_file string, line_no long",
+    )
+    events = spark.createDataFrame([("u", None, 3, 9)], "user_name string, team_name string, score long, timestamp_ms long")
+    plan = running.credit_teams(events, lines)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "SortAggregate" not in plan and "SortMergeJoin" not in plan
+
+
 def _log(spark, days):
     rows = [(f"scores/dt={day}/c.log", i, START, f"{user},t,{score},1772409600000,x") for day, own in days.items() for i, (user, score) in enumerate(own)]
     return spark.createDataFrame(rows, LOG)
